@@ -20,11 +20,23 @@ CLOSURE_TYPE = "array<struct<from:string,till:string>>"
 
 # Text forms accepted as a coordinate: a plain decimal number written with a dot
 # (numbers re-written with an exponent are accepted too).
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 # Postal code text that reads as an integer: optional plus, ASCII digits only.
 _POSTAL_INT = r"^\+?[0-9]+$"
 
 
+# --- evaluation helpers ------------------------------------------------------
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a bound variable.
+
+    Spark inlines an expression at every place it is used; binding it through
+    a one-element ``transform`` keeps an expensive sub-expression (a JSON
+    parse, a role lookup) from being evaluated several times per row.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 # --- record fields -----------------------------------------------------------
 
 def field(rec: Column, name: str) -> Column:
@@ -77,10 +89,6 @@ def temporary_closures(rec: Column) -> Column:
     stay NULL structs.  Any other value, including a mixed array, gives ``[]``.
     """
     text = field(rec, "temporaryClosures")
-    elems = F.when(F.startswith(text, F.lit("[")), F.from_json(text, "array<variant>"))
-    kinds = F.transform(elems, lambda e: F.schema_of_variant(e))
-    all_objects = F.forall(kinds, lambda k: k.startswith("OBJECT") | (k == "VOID"))
-    all_strings = F.forall(kinds, lambda k: (k == "STRING") | (k == "VOID"))
     empty = F.array().cast(CLOSURE_TYPE)
 
     def obj(e: Column) -> Column:
@@ -98,13 +106,20 @@ def temporary_closures(rec: Column) -> Column:
             F.struct(F.try_variant_get(e, "$", "string").alias("from"), F.lit(None).cast("string").alias("till")),
         )
 
+    def shape(elems: Column) -> Column:
+        kinds = F.transform(elems, lambda e: F.schema_of_variant(e))
+        all_objects = F.forall(kinds, lambda k: k.startswith("OBJECT") | (k == "VOID"))
+        all_strings = F.forall(kinds, lambda k: (k == "STRING") | (k == "VOID"))
+        return (F.when(elems.isNull(), empty)
+                .when(all_objects, F.transform(elems, obj))
+                .when(all_strings, F.transform(elems, text_elem))
+                .otherwise(empty))
+
+    elems = F.when(F.startswith(text, F.lit("[")), F.from_json(text, "array<variant>"))
     return (
         F.when(~has_field(rec, "temporaryClosures"), empty)
         .when(text.isNull(), F.lit(None).cast(CLOSURE_TYPE))
-        .when(elems.isNull(), empty)
-        .when(all_objects, F.transform(elems, obj))
-        .when(all_strings, F.transform(elems, text_elem))
-        .otherwise(empty)
+        .otherwise(let(elems, shape))
     ).cast(CLOSURE_TYPE)
 
 
@@ -159,18 +174,23 @@ def postal_code(addr: Column) -> Column:
 
 
 def postal_int(code: Column) -> Column:
-    """Postal code text read as an integer: trimmed of spaces, optional '+', ASCII digits."""
-    trimmed = F.trim(code)
-    return F.when(trimmed.rlike(_POSTAL_INT), F.regexp_replace(trimmed, r"^\+", "").try_cast("int"))
+    """Postal code text read as an integer: surrounding spaces, optional '+', ASCII digits; else NULL."""
+    return F.regexp_extract(code, r"^ *\+?([0-9]+) *$", 1).try_cast("int")
+
+
+def _labels_by_hundred() -> list[str | None]:
+    """Province label of every hundred from 1000 to 9999 (the ranges are whole hundreds)."""
+    labels = []
+    for h in range(10, 100):
+        hits = [label for lo, hi, label in PROVINCE_RANGES if lo <= h * 100 and h * 100 + 99 <= hi]
+        labels.append(hits[0] if hits else None)
+    return labels
 
 
 def province_of(code_int: Column) -> Column:
-    """Province label of a postal integer; NULL outside every range."""
-    expr = None
-    for lo, hi, label in PROVINCE_RANGES:
-        cond = code_int.between(lo, hi)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
+    """Province label of a postal integer; NULL outside every range (one lookup, no branch chain)."""
+    table = F.array(*[F.lit(label).cast("string") for label in _labels_by_hundred()])
+    return F.get(table, (code_int / 100).cast("int") - 10)
 
 
 def province(code: Column) -> Column:
@@ -181,7 +201,7 @@ def province(code: Column) -> Column:
 
 def coordinate(text: Column) -> Column:
     """A coordinate text as a double: a plain decimal number, else NULL."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.regexp_extract(text, _DECIMAL, 0).try_cast("double")
 
 
 def lat_entry(geo_obj: Column) -> Column:

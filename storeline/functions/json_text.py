@@ -43,61 +43,71 @@ def without_bom(text: Column) -> Column:
     return F.when(F.startswith(text, F.lit("﻿")), F.substring(text, 2, 1 << 30)).otherwise(text)
 
 
-def parse_records(text: Column) -> Column:
-    """Parse JSON text into a struct of ``status`` and ``records``.
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` (a one-element ``transform``)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def parse_line(text: Column) -> Column:
+    """Parse JSON text into ``struct<status, records>``.
 
     ``records`` holds one ``(element, rec)`` entry per object: element 0 for a
     lone object, the 0-based array position for objects inside an array.
     ``status`` is ``record`` when there is at least one record, otherwise the
     reason the text gives none: ``null``, ``blank``, ``invalid_json`` or
-    ``not_object``.
+    ``not_object``.  The text is parsed exactly once.
     """
-    body = without_bom(text)
-    first = F.regexp_extract(body, r"^[ \t\r\n]*(.)", 1)
-    last = F.regexp_extract(body, r"(.)[ \t\r\n]*$", 1)
-    as_object = F.array(F.struct(F.lit(0).alias("element"), F.from_json(body, RECORD_TYPE).alias("rec")))
-    as_array = F.transform(
-        F.from_json(body, "array<string>"),
-        lambda e, i: F.struct(
-            i.alias("element"),
-            F.when(F.startswith(e, F.lit("{")), F.from_json(e, RECORD_TYPE)).alias("rec"),
-        ),
-    )
-    raw = (
-        F.when((first == "{") & (last == "}"), as_object)
-        .when((first == "[") & (last == "]"), as_array)
-    )
-    return F.struct(
-        text.alias("text"),
-        body.rlike(r"(?U)^\s*$").alias("blank"),
-        first.alias("first"),
-        raw.alias("raw"),
-    )
-
-
-def finish_records(parsed: Column) -> tuple[Column, Column]:
-    """(status, records) from the struct made by :func:`parse_records`.
-
-    Kept separate so the parse is computed once in one projection and the two
-    outputs are read from it in the next.
+    empty = F.array().cast(RECORDS_TYPE)
+
+    def on_body(body: Column) -> Column:
+        ends = F.struct(
+            F.regexp_extract(body, r"^[ \t\r\n]*(.)", 1).alias("first"),
+            F.regexp_extract(body, r"(.)[ \t\r\n]*$", 1).alias("last"),
+        )
+
+        def on_ends(e: Column) -> Column:
+            first, last = e["first"], e["last"]
+            as_object = F.array(F.struct(F.lit(0).alias("element"), F.from_json(body, RECORD_TYPE).alias("rec")))
+            as_array = F.transform(
+                F.from_json(body, "array<string>"),
+                lambda x, i: F.struct(
+                    i.alias("element"),
+                    F.when(F.startswith(x, F.lit("{")), F.from_json(x, RECORD_TYPE)).alias("rec"),
+                ),
+            )
+            raw = (F.when((first == "{") & (last == "}"), as_object)
+                   .when((first == "[") & (last == "]"), as_array))
+
+            def on_raw(r: Column) -> Column:
+                recs = F.filter(r, lambda x: x["rec"].isNotNull())
+                scalar = F.regexp_replace(body, r"^[ \t\r\n]+|[ \t\r\n]+$", "").rlike(_JSON_SCALAR)
+                status = (
+                    F.when(body.rlike(r"(?U)^\s*$"), F.lit(BLANK))
+                    .when(first.isin("{", "["),
+                          F.when(r.isNull() | (F.size(recs) == 0) & (first == "{"), F.lit(INVALID_JSON))
+                          .when(F.size(recs) > 0, F.lit(RECORD))
+                          .otherwise(F.lit(NOT_OBJECT)))
+                    .when(scalar, F.lit(NOT_OBJECT))
+                    .otherwise(F.lit(INVALID_JSON))
+                )
+                return F.struct(status.alias("status"), F.coalesce(recs, empty).alias("records"))
+
+            return _let(raw, on_raw)
+
+        return _let(ends, on_ends)
+
+    return (F.when(text.isNull(), F.struct(F.lit(NULL_BODY).alias("status"), empty.alias("records")))
+            .otherwise(_let(without_bom(text), on_body)))
+
+
+def parse_columns(text: Column) -> Column:
+    """Generator yielding the ``status`` and ``records`` columns of :func:`parse_line`.
+
+    Used as ``df.select(..., parse_columns(col))``: the generator is a plan
+    barrier, so later filters on ``status`` are not pushed into (and do not
+    repeat) the parse.
     """
-    raw = parsed["raw"]
-    has_record = F.exists(raw, lambda r: r["rec"].isNotNull())
-    scalar = F.regexp_replace(without_bom(parsed["text"]), r"^[ \t\r\n]+|[ \t\r\n]+$", "").rlike(_JSON_SCALAR)
-    status = (
-        F.when(parsed["text"].isNull(), F.lit(NULL_BODY))
-        .when(parsed["blank"], F.lit(BLANK))
-        .when(parsed["first"].isin("{", "["),
-              F.when(raw.isNull(), F.lit(INVALID_JSON))
-              .when((parsed["first"] == "{") & raw[0]["rec"].isNull(), F.lit(INVALID_JSON))
-              .when(has_record, F.lit(RECORD))
-              .otherwise(F.lit(NOT_OBJECT)))
-        .when(scalar, F.lit(NOT_OBJECT))
-        .otherwise(F.lit(INVALID_JSON))
-    )
-    records = F.coalesce(F.filter(raw, lambda r: r["rec"].isNotNull()),
-                         F.array().cast(RECORDS_TYPE))
-    return status, records
+    return F.inline(F.array(parse_line(text)))
 
 
 def json_object(text: Column) -> Column:

@@ -27,7 +27,7 @@ def distinct_places_by_brand(lines: DataFrame) -> DataFrame:
 
 
 def distinct_postal_by_province(lines: DataFrame) -> DataFrame:
-    code = fx.postal_code(fx.address(F.col("rec")))
+    code = fx.postal_code(F.col("address"))
     recs = records(lines, {"postal": fx.postal_int(code)}, keep=())
     recs = recs.withColumn("province", fx.province_of(F.col("postal"))).where(F.col("province").isNotNull())
     return recs.groupBy("province").agg(

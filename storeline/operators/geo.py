@@ -58,7 +58,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 def cross_brand_duplicate_places(lines: DataFrame, radius_m: float = 25.0, box=COUNTRY_BOX) -> DataFrame:
     """Cluster place keys that describe the same site: equal address key, or within ``radius_m``."""
     rec = F.col("rec")
-    addr, geo = fx.address(rec), fx.geo(rec)
+    addr, geo = F.col("address"), F.col("geo")
     street = fx.role_entry(addr, "street")["value"]
     house = fx.role_entry(addr, "house")["value"]
     cur = current_places(lines, {
@@ -193,8 +193,8 @@ def coordinate_anomaly_scores(lines: DataFrame, box=COUNTRY_BOX) -> DataFrame:
     versions.  Coordinates outside the country, swapped or zero score highest.
     """
     rec = F.col("rec")
-    geo = fx.geo(rec)
-    code = fx.postal_code(fx.address(rec))
+    geo = F.col("geo")
+    code = fx.postal_code(F.col("address"))
     cols = {"postal": fx.postal_int(code),
             "lat": fx.coordinate(fx.lat_entry(geo)["value"]),
             "lon": fx.coordinate(fx.lon_entry(geo)["value"])}
@@ -238,7 +238,7 @@ def coordinate_anomaly_scores(lines: DataFrame, box=COUNTRY_BOX) -> DataFrame:
 
 def masking_audit(lines: DataFrame, public: DataFrame) -> DataFrame:
     """Per brand: house/street values checked, shown masked, and public rows leaking a raw value."""
-    addr = fx.address(F.col("rec"))
+    addr = F.col("address")
     checked = records(lines, {"checked": F.filter(
         fx.role_entries(addr, "house", "street"), lambda e: e["value"].isNotNull() & (e["value"] != ""))})
     text_cols = [f.name for f in public.schema.fields if f.dataType.simpleString() == "string" and f.name != "brand"]

@@ -44,12 +44,13 @@ class NoRecordsError(RuntimeError):
     """No requested brand yielded a record."""
 
 
-def extracted_columns(rec=F.col("rec")) -> dict:
+def extracted_columns(rec=None) -> dict:
     """The derived columns of the record table, computed from the record map."""
+    rec = F.col("rec") if rec is None else rec
     return {
         "place_id": fx.field(rec, "placeId"),
-        "address": fx.address(rec),
-        "geo": fx.geo(rec),
+        "address": F.col("address"),
+        "geo": F.col("geo"),
         "handover_services": fx.handover_services(rec),
         "selling_partners": fx.selling_partners(rec),
         "temporary_closures": fx.temporary_closures(rec),
@@ -60,19 +61,14 @@ def extracted_columns(rec=F.col("rec")) -> dict:
 def json_scan(lines: DataFrame) -> DataFrame:
     """One row per record (sorted top-level field names) and per bad, non-blank line (raw text)."""
     p = parsed_lines(lines).where(~F.col("status").isin("null", "blank"))
-    good = p.where(F.col("status") == RECORD).select(
-        "feed_file", "line_no", F.inline("records"))
-    good = good.select(
-        "feed_file", "line_no", "element",
-        F.array_sort(F.map_keys("rec")).alias("fields"),
-        F.lit(None).cast("string").alias("corrupt"),
-    )
-    bad = p.where(F.col("status") != RECORD).select(
-        "feed_file", "line_no", F.lit(0).alias("element"),
-        F.lit(None).cast("array<string>").alias("fields"),
-        F.col("body").alias("corrupt"),
-    )
-    return dedup(good.unionByName(bad), RECORD_KEY)
+    good = F.transform("records", lambda r: F.struct(
+        r["element"].alias("element"),
+        F.array_sort(F.map_keys(r["rec"])).alias("fields"),
+        F.lit(None).cast("string").alias("corrupt")))
+    bad = F.array(F.struct(F.lit(0).alias("element"), F.lit(None).cast("array<string>").alias("fields"),
+                           F.col("body").alias("corrupt")))
+    rows = F.when(F.col("status") == RECORD, good).otherwise(bad)
+    return dedup(p.select("feed_file", "line_no", F.inline(rows)), RECORD_KEY)
 
 
 def brand_file_scan(lines: DataFrame, brands=None) -> DataFrame:

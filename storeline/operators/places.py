@@ -46,7 +46,7 @@ def current_places(lines: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 def location_columns() -> dict[str, Column]:
     rec = F.col("rec")
-    addr, geo = fx.address(rec), fx.geo(rec)
+    addr, geo = F.col("address"), F.col("geo")
     code = fx.postal_code(addr)
     return {
         "postal_code": code,
@@ -166,7 +166,7 @@ def partner_distribution(lines: DataFrame) -> DataFrame:
 
 def partner_province_coverage(lines: DataFrame) -> DataFrame:
     rec = F.col("rec")
-    pp = _partner_places(lines, {"province": fx.province(fx.postal_code(fx.address(rec)))})
+    pp = _partner_places(lines, {"province": fx.province(fx.postal_code(F.col("address")))})
     return (pp.groupBy("partner", F.coalesce("province", F.lit(UNKNOWN_PROVINCE)).alias("province"))
             .agg(F.count(F.lit(1)).alias("places"), F.count_distinct("brand").alias("brands")))
 
@@ -203,7 +203,7 @@ def open_status_on_date(lines: DataFrame, day: dt.date | str = "2026-11-15") ->
     rec = F.col("rec")
     cur = current_places(lines, {
         "closures": fx.temporary_closures(rec),
-        "province": fx.province(fx.postal_code(fx.address(rec))),
+        "province": fx.province(fx.postal_code(F.col("address"))),
     })
 
     def covers(c: Column) -> Column:
@@ -223,7 +223,7 @@ def province_service_matrix(lines: DataFrame) -> DataFrame:
     rec = F.col("rec")
     cur = current_places(lines, {
         "keys": fx.service_keys(fx.handover_services(rec)),
-        "province": fx.province(fx.postal_code(fx.address(rec))),
+        "province": fx.province(fx.postal_code(F.col("address"))),
     }).select("province", "keys").cache()
     vocab = sorted(r["k"] for r in cur.select(F.explode("keys").alias("k")).distinct().limit(4097).collect())
     if len(vocab) > 4096:
@@ -238,7 +238,7 @@ def province_service_matrix(lines: DataFrame) -> DataFrame:
 
 def _current_postal(lines: DataFrame) -> DataFrame:
     rec = F.col("rec")
-    code = fx.postal_code(fx.address(rec))
+    code = fx.postal_code(F.col("address"))
     cur = current_places(lines, {"postal": fx.postal_int(code), "province": fx.province(code)})
     return cur.where(F.col("province").isNotNull())
 

@@ -119,7 +119,7 @@ def one_hot_services(lines: DataFrame) -> DataFrame:
 
 def mask_address(lines: DataFrame) -> DataFrame:
     """One row per record with an address object and each of its house or street fields, masked."""
-    recs = records(lines, {"address": fx.address(F.col("rec"))}, keep=())
+    recs = records(lines, {"address": F.col("address")}, keep=())
     entries = fx.role_entries(F.col("address"), "house", "street")
     return (recs.where(F.col("address").isNotNull())
             .select(*RECORD_KEY, F.explode(entries).alias("e"))
@@ -127,20 +127,20 @@ def mask_address(lines: DataFrame) -> DataFrame:
 
 
 def extract_postal_code(lines: DataFrame) -> DataFrame:
-    entry = fx.postal_entry(fx.address(F.col("rec")))
+    entry = fx.postal_entry(F.col("address"))
     return records(lines, {"postal_field": entry["key"], "postal_code": entry["value"]})
 
 
 def map_province(lines: DataFrame) -> DataFrame:
     """Every distinct postal code text with its province and how many records carry it."""
-    recs = records(lines, {"postal_code": fx.postal_code(fx.address(F.col("rec")))}, keep=())
+    recs = records(lines, {"postal_code": fx.postal_code(F.col("address"))}, keep=())
     return (recs.where(F.col("postal_code").isNotNull()).groupBy("postal_code")
             .agg(F.count(F.lit(1)).alias("records"))
             .select("postal_code", fx.province(F.col("postal_code")).alias("province"), "records"))
 
 
 def extract_coordinates(lines: DataFrame) -> DataFrame:
-    geo = fx.geo(F.col("rec"))
+    geo = F.col("geo")
     lat, lon = fx.lat_entry(geo), fx.lon_entry(geo)
     return records(lines, {
         "lat_field": lat["key"], "lon_field": lon["key"],
@@ -169,8 +169,8 @@ def project_fields_by_pattern(lines: DataFrame) -> DataFrame:
     """Which fields of address and geoCoordinates each brand uses for each role."""
     rec = F.col("rec")
     recs = records(lines, {
-        "address_fields": F.map_keys(fx.address(rec)),
-        "geo_fields": F.map_keys(fx.geo(rec)),
+        "address_fields": F.map_keys(F.col("address")),
+        "geo_fields": F.map_keys(F.col("geo")),
     })
     parts = []
     for role, parent in ROLE_PARENT.items():

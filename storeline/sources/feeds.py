@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from storeline.functions.json_text import file_brand, finish_records, parse_records, without_bom
+from storeline.functions.json_text import file_brand, json_object, parse_columns, parse_line, without_bom
 
 LINE_KEY = ("feed_file", "line_no")
 RECORD_KEY = ("feed_file", "line_no", "element")
@@ -26,12 +26,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing JSON is the CPU-heavy step and runs at scan parallelism.  A large
+    table has far more splits than cores and is left alone (no shuffle); a
+    small table stored as one row group is spread round-robin so every core
+    parses a share.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_lines")
+    return balanced(read_table(spark, data_dir, "feed_lines"))
 
 
 def feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_documents")
+    return balanced(read_table(spark, data_dir, "feed_documents"))
 
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +69,8 @@ def with_brand(lines: DataFrame) -> DataFrame:
 
 def parsed_lines(lines: DataFrame, text_col: str = "body") -> DataFrame:
     """Lines with ``brand``, ``status`` and ``records`` (copies not yet removed)."""
-    staged = with_brand(lines).withColumn("_parsed", parse_records(F.col(text_col)))
-    status, records = finish_records(F.col("_parsed"))
-    return staged.withColumn("status", status).withColumn("records", records).drop("_parsed")
+    staged = with_brand(lines)
+    return staged.select(*staged.columns, parse_columns(F.col(text_col)))
 
 
 def line_status(lines: DataFrame) -> DataFrame:
@@ -81,12 +94,18 @@ def raw_records(lines: DataFrame, brands: Iterable[str] | None = None, branded_o
         df = df.where(F.col("brand").isin(list(brands)))
     elif branded_only:
         df = df.where(F.col("brand").isNotNull())
-    staged = df.withColumn("_parsed", parse_records(F.col("body")))
-    _, recs = finish_records(F.col("_parsed"))
-    return staged.select(
+    recs = parse_line(F.col("body"))["records"]
+    return with_objects(df.select(
         "feed_file", "line_no", "brand", "received_at", "load_batch",
         F.inline(recs),
-    )
+    ))
+
+
+def with_objects(recs: DataFrame) -> DataFrame:
+    """Add the record's ``address`` and ``geo`` objects, each parsed once (pruned when unused)."""
+    rec = F.col("rec")
+    return recs.withColumn("address", json_object(rec.getItem("address"))) \
+        .withColumn("geo", json_object(rec.getItem("geoCoordinates")))
 
 
 def records(lines: DataFrame, columns: dict[str, Column] | None = None,
@@ -111,12 +130,11 @@ def document_records(documents: DataFrame, brands: Iterable[str] | None = None)
         df = df.where(F.col("brand").isin(list(brands)))
     else:
         df = df.where(F.col("brand").isNotNull())
-    staged = df.withColumn("_parsed", parse_records(F.col("content")))
-    _, recs = finish_records(F.col("_parsed"))
-    return staged.select(
+    recs = parse_line(F.col("content"))["records"]
+    return with_objects(df.select(
         "feed_file", F.lit(None).cast("bigint").alias("line_no"), "brand", "received_at", "load_batch",
         F.inline(recs),
-    )
+    ))
 
 
 def document_status(documents: DataFrame) -> DataFrame:
@@ -137,13 +155,12 @@ def raw_typed_records(lines: DataFrame, branded_only: bool = True) -> DataFrame:
     if branded_only:
         df = df.where(F.col("brand").isNotNull())
     body = without_bom(F.col("body"))
-    staged = df.withColumn("_parsed", parse_records(F.col("body")))
-    _, recs = finish_records(F.col("_parsed"))
-    first = F.col("_parsed")["first"]
+    recs = parse_line(F.col("body"))["records"]
+    first = F.regexp_extract(body, r"^[ \t\r\n]*(.)", 1)
     as_object = F.from_json(body, "map<string,variant>")
     as_array = F.from_json(body, "array<variant>")
     typed = F.transform(recs, lambda r: F.struct(
         r["element"].alias("element"), r["rec"].alias("rec"),
         F.when(first == "{", as_object)
         .otherwise(F.get(as_array, r["element"]).try_cast("map<string,variant>")).alias("vrec")))
-    return staged.select("feed_file", "line_no", "brand", "received_at", "load_batch", F.inline(typed))
+    return df.select("feed_file", "line_no", "brand", "received_at", "load_batch", F.inline(typed))
