@@ -250,7 +250,7 @@ def masking_audit(lines: DataFrame, public: DataFrame) -> DataFrame:
     )
     pub = public.select(*RECORD_KEY, "masked", texts.alias("texts"))
     joined = checked.join(pub, list(RECORD_KEY), "left")
-    masked_n = F.size(F.filter("checked", lambda e: F.coalesce(F.col("masked").getItem(e["key"]) == F.lit(MASK_TOKEN), F.lit(False))))
+    masked_n = F.size(F.filter("checked", lambda e: F.coalesce(F.try_element_at(F.col("masked"), e["key"]) == F.lit(MASK_TOKEN), F.lit(False))))
     leak = F.exists("checked", lambda e: (e["value"] != F.lit(MASK_TOKEN)) & F.coalesce(F.array_contains("texts", e["value"]), F.lit(False)))
     return joined.groupBy("brand").agg(
         F.sum(F.size("checked")).cast("bigint").alias("checked"),

@@ -174,8 +174,8 @@ def union_brands(lines: DataFrame, max_fields: int = 4096) -> DataFrame:
     vocab = sorted(r["field"] for r in names)
     fields_col = F.array(*[F.lit(n) for n in vocab]) if vocab else F.array().cast("array<string>")
     out = typed.select("feed_file", "line_no", "element", "rec", "vrec", F.explode(fields_col).alias("field"))
-    value = F.when(F.schema_of_variant(F.col("vrec").getItem(F.col("field"))) == "STRING",
-                   F.to_json(F.col("vrec").getItem(F.col("field")))).otherwise(F.col("rec").getItem(F.col("field")))
+    value = F.when(F.schema_of_variant(F.try_element_at(F.col("vrec"), F.col("field"))) == "STRING",
+                   F.to_json(F.try_element_at(F.col("vrec"), F.col("field")))).otherwise(F.try_element_at(F.col("rec"), F.col("field")))
     return dedup(out.select("feed_file", "line_no", "element", "field", value.alias("value")),
                  ("feed_file", "line_no", "element", "field"))
 
