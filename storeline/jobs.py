@@ -7,6 +7,7 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +76,8 @@ def incremental_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    extracted = ingest.extract_brand_feeds(feed_lines(spark, data_dir))
+    # Persisted so the vocabulary pass and the returned table share one parse.
+    extracted = ingest.extract_brand_feeds(feed_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     return transform.transform_locations(extracted)
 
 

@@ -91,17 +91,23 @@ def select_brands(lines: DataFrame, brands) -> DataFrame:
 def extract_brand_feeds(lines: DataFrame, brands=None, check: bool = True) -> DataFrame:
     """The record table of the requested brands' line feeds.
 
-    Validates the argument before reading, warns for brands without files,
-    fails when nothing yields a record, and reports totals per brand.
+    Validates the argument before reading and fails when nothing yields a
+    record (an early-exit probe).  Totals per brand are reported, and brands
+    without records warned about, from metrics observed during the caller's
+    own action, so no extra pass over the feeds is made.
     """
     wanted = clean_brands(brands)
-    if check:
-        warn_missing_brands(lines, wanted)
     out = records(lines, extracted_columns(), brands=wanted).select(*EXTRACT_COLUMNS)
     if check and out.isEmpty():
         raise NoRecordsError(f"no records for brands {wanted}")
+
+    def warn_empty(values: dict) -> None:
+        for b in wanted:
+            if not values.get(f"records_{b}"):
+                log.warning("brand %s has no feed files with records; skipped", b)
+
     per_brand = {f"records_{b}": F.count_if(F.col("brand") == b) for b in wanted}
-    return observe(out, "extract_brand_feeds", records=F.count(F.lit(1)), **per_brand)
+    return observe(out, "extract_brand_feeds", on_result=warn_empty, records=F.count(F.lit(1)), **per_brand)
 
 
 def tolerant_ingest(lines: DataFrame, brands=None) -> DataFrame:

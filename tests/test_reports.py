@@ -61,7 +61,10 @@ def test_postal_code_issues(spark, data_dir, model):
 
 def test_coordinate_outliers(spark, data_dir, model):
     got = {(r["feed_file"], r["line_no"], r["element"]): r["issue"] for r in rows(jobs.coordinate_outliers(spark, data_dir))}
-    inb = lambda a, o: 49.45 <= a <= 51.55 and 2.50 <= o <= 6.45
+
+    def inb(a, o):
+        return 49.45 <= a <= 51.55 and 2.50 <= o <= 6.45
+
     want = {}
     for r in model.records:
         lat, lon = model.latlon(r["rec"])
