@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,7 +173,8 @@ def union_brands(lines: DataFrame, max_fields: int = 4096) -> DataFrame:
     (a small, size-checked set gathered by one aggregate); a record lacking a
     field gets NULL.  Values are the field's JSON text, numbers as written.
     """
-    typed = raw_typed_records(lines)
+    # Persisted: the field-name pass and the long output share one parse.
+    typed = raw_typed_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
     names = (typed.select(F.explode(F.map_keys("rec")).alias("field"))
              .where(F.col("field") != "brand").distinct().limit(max_fields + 1).collect())
     if len(names) > max_fields:

@@ -7,6 +7,7 @@ record-level views and small reports.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,7 +109,9 @@ def services_present_flag(lines: DataFrame, brands=None) -> DataFrame:
 
 def one_hot_services(lines: DataFrame) -> DataFrame:
     """Long form of the indicators: one row per record and service key found anywhere."""
-    recs = records(lines, {"handover_services": fx.handover_services(F.col("rec"))}, keep=())
+    # Persisted: the vocabulary pass and the long output share one parse.
+    recs = records(lines, {"handover_services": fx.handover_services(F.col("rec"))}, keep=()).persist(
+        StorageLevel.MEMORY_AND_DISK)
     vocab = discover_services(recs)
     if not vocab:
         return recs.select(*RECORD_KEY, F.lit(None).cast("string").alias("service"),
