@@ -44,6 +44,9 @@ PROVINCE_RANGES: tuple[tuple[int, int, str], ...] = (
 PROVINCES: tuple[str, ...] = tuple(sorted({label for _, _, label in PROVINCE_RANGES}))
 UNKNOWN_PROVINCE = "Unknown"
 
+# Top-level fields that never reach the location table.
+UNWANTED_FIELDS: tuple[str, ...] = ("placeSearchOpeningHours",)
+
 # Token that replaces a non-empty house or street value.
 MASK_TOKEN = "***"
 

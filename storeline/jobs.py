@@ -113,6 +113,14 @@ def services_present_flag(spark: SparkSession, data_dir: str, brands=None) -> Da
     return transform.services_present_flag(feed_lines(spark, data_dir), brands)
 
 
+def tag_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transform.tag_brand(feed_lines(spark, data_dir))
+
+
+def drop_unwanted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transform.drop_unwanted_columns(feed_lines(spark, data_dir))
+
+
 def mask_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.mask_address(feed_lines(spark, data_dir))
 
@@ -242,6 +250,10 @@ def place_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.place_change_events(feed_lines(spark, data_dir))
 
 
+def place_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.place_moves(feed_lines(spark, data_dir))
+
+
 def first_seen_places_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.first_seen_places_by_day(feed_lines(spark, data_dir))
 

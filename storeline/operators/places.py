@@ -131,6 +131,28 @@ def place_change_events(lines: DataFrame) -> DataFrame:
     return out
 
 
+def place_moves(lines: DataFrame) -> DataFrame:
+    """Consecutive versions of a place whose postal code or coordinates changed, with the distance moved."""
+    from storeline.operators.geo import haversine_m
+
+    cols = location_columns()
+    recs = place_records(lines, {k: cols[k] for k in ("postal_code", "lat", "lon")}).where(
+        F.col("version_time").isNotNull())
+    w = Window.partitionBy(*PLACE_KEY).orderBy(*[F.col(c) for c in _ORDER])
+    seq = recs.select(
+        *PLACE_KEY, F.row_number().over(w).alias("seq"), F.col("version_time"),
+        F.lag("postal_code").over(w).alias("old_postal"), F.col("postal_code").alias("new_postal"),
+        F.lag("lat").over(w).alias("old_lat"), F.lag("lon").over(w).alias("old_lon"),
+        F.col("lat").alias("new_lat"), F.col("lon").alias("new_lon"))
+    changed = (seq.where(F.col("seq") > 1)
+               .where(~F.col("old_postal").eqNullSafe(F.col("new_postal"))
+                      | ~F.col("old_lat").eqNullSafe(F.col("new_lat"))
+                      | ~F.col("old_lon").eqNullSafe(F.col("new_lon"))))
+    moved = haversine_m(F.col("old_lat"), F.col("old_lon"), F.col("new_lat"), F.col("new_lon"))
+    return changed.select(*PLACE_KEY, "seq", "version_time", "old_postal", "new_postal",
+                          "old_lat", "old_lon", "new_lat", "new_lon", F.round(moved, 1).alias("moved_m"))
+
+
 def first_seen_places_by_day(lines: DataFrame) -> DataFrame:
     recs = place_records(lines).where(F.col("version_time").isNotNull())
     first = recs.groupBy(*PLACE_KEY).agg(F.min("version_time").alias("first_seen"))

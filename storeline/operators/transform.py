@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.config import MAX_SERVICE_KEYS, ROLE_PARENT, ROLE_PATTERNS, UNKNOWN_PROVINCE
+from storeline.config import MAX_SERVICE_KEYS, ROLE_PARENT, ROLE_PATTERNS, UNKNOWN_PROVINCE, UNWANTED_FIELDS
 from storeline.functions import fields as fx
 from storeline.operators.report import observe
 from storeline.sources.feeds import RECORD_KEY, dedup, raw_records, records
@@ -192,6 +192,23 @@ def _role_filter(role: str):
     return test
 
 
+def tag_brand(lines: DataFrame) -> DataFrame:
+    """Every record with the brand of its file; a ``brand`` field inside the record never counts."""
+    return records(lines, {"record_brand": F.col("rec").getItem("brand")})
+
+
+def drop_unwanted_fields(rec, names=UNWANTED_FIELDS):
+    """The record map without the unwanted top-level fields."""
+    unwanted = F.array(*[F.lit(n) for n in names])
+    return F.map_filter(rec, lambda k, v: ~F.array_contains(unwanted, k))
+
+
+def drop_unwanted_columns(lines: DataFrame) -> DataFrame:
+    """Per record, the top-level field names left once the unwanted fields are dropped."""
+    recs = records(lines, {"fields": F.array_sort(F.map_keys(drop_unwanted_fields(F.col("rec"))))})
+    return recs.select(*RECORD_KEY, "brand", "fields")
+
+
 def province_label():
     return F.coalesce(F.col("province"), F.lit(UNKNOWN_PROVINCE))
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from storeline.functions.json_text import file_brand, json_object, parse_columns, parse_line, without_bom
 
@@ -58,11 +58,21 @@ def dedup(df: DataFrame, key: Iterable[str]) -> DataFrame:
     Uses a plain ``distinct`` (hash aggregate with map-side combine) when every
     column can be grouped on, else ``dropDuplicates`` on the key.
     """
-    if any(isinstance(f.dataType, MapType) for f in df.schema.fields):
+    if any(_has_map(f.dataType) for f in df.schema.fields):
         return df.dropDuplicates(list(key))
     return df.distinct()
 
 
+def _has_map(t) -> bool:
+    if isinstance(t, MapType):
+        return True
+    if isinstance(t, ArrayType):
+        return _has_map(t.elementType)
+    if isinstance(t, StructType):
+        return any(_has_map(f.dataType) for f in t.fields)
+    return False
+
+
 def with_brand(lines: DataFrame) -> DataFrame:
     return lines.withColumn("brand", file_brand(F.col("feed_file")))
 

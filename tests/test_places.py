@@ -164,3 +164,14 @@ def test_geo_grid(spark, data_dir, model):
         want[(brand, math.floor(lat * 10) / 10, math.floor(lon * 10) / 10)] += 1
     got = {(r["brand"], r["cell_lat"], r["cell_lon"]): r["places"] for r in rows(jobs.geo_grid_density(spark, data_dir))}
     assert got == dict(want)
+
+
+def test_place_moves(spark, data_dir, model):
+    got = {(r["brand"], r["place_id"], r["seq"]): r for r in rows(jobs.place_moves(spark, data_dir))}
+    want = {}
+    for pk, vs in _versions(model).items():
+        for i in range(1, len(vs)):
+            a, b = vs[i - 1][1]["rec"], vs[i][1]["rec"]
+            if (model.postal(a), *model.latlon(a)) != (model.postal(b), *model.latlon(b)):
+                want[(*pk, i + 1)] = (model.postal(a), model.postal(b))
+    assert {k: (v["old_postal"], v["new_postal"]) for k, v in got.items()} == want

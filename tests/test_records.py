@@ -134,3 +134,11 @@ def test_line_status(spark, data_dir, model):
     all_records = sum(1 for k, s in model.status.items() if s == "record")
     assert sum(1 for r in scan if r["corrupt"] is not None) == n_bad
     assert sum(1 for r in scan if r["corrupt"] is None) >= all_records
+
+
+def test_tag_brand_and_dropped_fields(spark, data_dir, model):
+    tags = {(r["feed_file"], r["line_no"], r["element"]): r["brand"] for r in rows(jobs.tag_brand(spark, data_dir))}
+    assert tags == {m["key"]: m["brand"] for m in model.records}
+    kept = {(r["feed_file"], r["line_no"], r["element"]): r["fields"] for r in rows(jobs.drop_unwanted_columns(spark, data_dir))}
+    for m in model.records:
+        assert kept[m["key"]] == sorted(k for k in m["rec"] if k != "placeSearchOpeningHours")
