@@ -21,8 +21,6 @@ CLOSURE_TYPE = "array<struct<from:string,till:string>>"
 # Text forms accepted as a coordinate: a plain decimal number written with a dot
 # (numbers re-written with an exponent are accepted too).
 _DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-# Postal code text that reads as an integer: optional plus, ASCII digits only.
-_POSTAL_INT = r"^\+?[0-9]+$"
 
 
 # --- evaluation helpers ------------------------------------------------------

@@ -5,7 +5,7 @@ Each record is a ``map<string,string>`` from top-level field name to the
 field's text: strings as they are, numbers as written, nested objects and
 arrays as JSON text, JSON ``null`` as SQL NULL.  Every later step reads the
 fields it needs from that map, so the expensive parse happens once per line
-and stays inside Spark's code-generated projections.
+and every step stays a native Spark expression.
 """
 
 from __future__ import annotations

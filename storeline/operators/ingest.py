@@ -7,15 +7,13 @@ and return record-level DataFrames keyed by (feed_file, line_no, element).
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.config import BRANDS
 from storeline.functions import fields as fx
-from storeline.functions.json_text import NOT_OBJECT, RECORD
+from storeline.functions.json_text import RECORD
 from storeline.operators.report import observe
 from storeline.sources.brands import clean_brands, warn_missing_brands
 from storeline.sources.feeds import (
@@ -26,7 +24,6 @@ from storeline.sources.feeds import (
     document_status,
     line_status,
     parsed_lines,
-    raw_records,
     raw_typed_records,
     records,
     with_brand,
@@ -197,9 +194,7 @@ def normalize_temporary_closures(lines: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "BRANDS", "EXTRACT_COLUMNS", "NOT_OBJECT", "NoRecordsError",
-    "brand_file_scan", "extract_brand_feeds", "extracted_columns", "filter_by_brand",
-    "ingest_all_feeds", "ingest_document_feeds", "json_scan", "normalize_selling_partners",
-    "normalize_temporary_closures", "quarantine_bad_lines", "select_brands", "tolerant_ingest",
-    "union_brands",
+    "BRANDS", "EXTRACT_COLUMNS", "NoRecordsError", "brand_file_scan", "extract_brand_feeds", "extracted_columns",
+    "filter_by_brand", "ingest_all_feeds", "ingest_document_feeds", "json_scan", "normalize_selling_partners",
+    "normalize_temporary_closures", "quarantine_bad_lines", "select_brands", "tolerant_ingest", "union_brands",
 ]

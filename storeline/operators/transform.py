@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from storeline.config import MAX_SERVICE_KEYS, ROLE_PARENT, ROLE_PATTERNS, UNKNOWN_PROVINCE, UNWANTED_FIELDS
 from storeline.functions import fields as fx
 from storeline.operators.report import observe
-from storeline.sources.feeds import RECORD_KEY, dedup, raw_records, records
+from storeline.sources.feeds import RECORD_KEY, records
 
 TRANSFORM_COLUMNS = (
     "feed_file", "line_no", "element", "brand", "place_id", "postal_code", "province", "lat", "lon",
@@ -214,8 +214,8 @@ def province_label():
 
 
 __all__ = [
-    "ROLE_PATTERNS", "TRANSFORM_COLUMNS", "discover_services", "extract_coordinates", "extract_postal_code",
-    "locate", "map_province", "mask_address", "masked_field_names", "one_hot_services", "project_fields_by_pattern",
-    "province_label", "service_distribution", "service_flags", "service_vocabulary", "services_present_flag",
-    "transform_locations", "wide_locations", "dedup", "raw_records",
+    "ROLE_PATTERNS", "TRANSFORM_COLUMNS", "discover_services", "drop_unwanted_columns", "extract_coordinates",
+    "extract_postal_code", "locate", "map_province", "mask_address", "masked_field_names", "one_hot_services",
+    "project_fields_by_pattern", "province_label", "service_distribution", "service_flags", "service_vocabulary",
+    "services_present_flag", "tag_brand", "transform_locations", "wide_locations",
 ]
