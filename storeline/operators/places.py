@@ -66,30 +66,6 @@ def latest_place_state(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_place_state(state: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert newer versions into a state table by place key; older ones never override.
-
-    Both inputs have the columns of :func:`latest_place_state`.  Merging the
-    same input twice leaves the state unchanged only if ``versions`` is tracked
-    elsewhere; callers pass each record once.
-    """
-    if state is None:
-        return updates
-    order = ["version_time", "received_at", "source_file", "source_line", "source_element"]
-    payload = [c for c in updates.columns if c not in ("brand", "place_id", "versions", *order)]
-
-    def keyed(df: DataFrame) -> DataFrame:
-        if "received_at" not in df.columns:
-            df = df.withColumn("received_at", F.lit(None).cast("timestamp"))
-        return df
-
-    both = keyed(state).unionByName(keyed(updates), allowMissingColumns=True)
-    agg = both.groupBy("brand", "place_id").agg(
-        F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("latest"),
-        F.sum("versions").alias("versions"))
-    return agg.select("brand", "place_id", *[F.col("latest")[c].alias(c) for c in (*order, *payload)], "versions")
-
-
 def place_version_history(lines: DataFrame) -> DataFrame:
     """Every versioned record of a place, in version order, with its validity interval."""
     recs = place_records(lines).where(F.col("version_time").isNotNull())
