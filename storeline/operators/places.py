@@ -5,7 +5,8 @@ record with the greatest version time (NULL lowest), then received_at,
 feed_file, line_no and element.  The latest version is found with a single
 ``max`` over an ordered struct per place: a hash-partitioned aggregate with
 map-side partial aggregation, so even a place holding a large share of all
-records is reduced before the shuffle.
+records is reduced before the shuffle.  Version histories are numbered with
+:mod:`storeline.operators.sequence`, which never sorts one place on one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from storeline.config import UNKNOWN_PROVINCE
 from storeline.functions import fields as fx
 from storeline.functions.json_text import file_brand
+from storeline.operators.sequence import sequence_versions
 from storeline.sources.feeds import records
 
 PLACE_KEY = ("brand", "place_id")
@@ -66,41 +68,36 @@ def latest_place_state(lines: DataFrame) -> DataFrame:
     )
 
 
+def _sequenced(lines: DataFrame, columns: dict[str, Column], carry: list[str]) -> DataFrame:
+    """Versioned records of every place in version order, with neighbour values (skew-safe)."""
+    recs = place_records(lines, columns).where(F.col("version_time").isNotNull())
+    recs = recs.select(*PLACE_KEY, *_ORDER, *columns)
+    return sequence_versions(recs, list(PLACE_KEY), list(_ORDER), carry)
+
+
 def place_version_history(lines: DataFrame) -> DataFrame:
     """Every versioned record of a place, in version order, with its validity interval."""
-    recs = place_records(lines).where(F.col("version_time").isNotNull())
-    w = Window.partitionBy(*PLACE_KEY).orderBy(*[F.col(c) for c in _ORDER])
-    return recs.select(
-        *PLACE_KEY,
-        F.row_number().over(w).alias("seq"),
-        "feed_file", "line_no", "element",
+    seq = _sequenced(lines, {}, [])
+    return seq.select(
+        *PLACE_KEY, "seq", "feed_file", "line_no", "element",
         F.col("version_time").alias("valid_from"),
-        F.lead("version_time").over(w).alias("valid_to"),
-        F.lead(F.lit(True)).over(w).isNull().alias("is_current"),
+        F.col("next_version_time").alias("valid_to"),
+        F.col("is_last").alias("is_current"),
     )
 
 
 def place_change_events(lines: DataFrame) -> DataFrame:
     """Services and partners each place gained or lost between consecutive versions."""
     rec = F.col("rec")
-    recs = place_records(lines, {
+    seq = _sequenced(lines, {
         "services": fx.service_keys(fx.handover_services(rec)),
         "partners": fx.partner_set(fx.selling_partners(rec)),
-    }).where(F.col("version_time").isNotNull())
-    w = Window.partitionBy(*PLACE_KEY).orderBy(*[F.col(c) for c in _ORDER])
-    seq = recs.select(
-        *PLACE_KEY, F.row_number().over(w).alias("seq"), "version_time",
-        "services", "partners",
-        F.lag("services").over(w).alias("prev_services"),
-        F.lag("partners").over(w).alias("prev_partners"),
-    ).where(F.col("seq") > 1)
+    }, ["services", "partners"]).where(F.col("seq") > 1)
     parts = []
     for kind, cur, prev in (("service", "services", "prev_services"), ("partner", "partners", "prev_partners")):
-        added = seq.select(*PLACE_KEY, "seq", "version_time", F.lit(kind).alias("kind"),
-                           F.explode(F.array_except(cur, prev)).alias("item"), F.lit("added").alias("change"))
-        removed = seq.select(*PLACE_KEY, "seq", "version_time", F.lit(kind).alias("kind"),
-                             F.explode(F.array_except(prev, cur)).alias("item"), F.lit("removed").alias("change"))
-        parts += [added, removed]
+        for change, a, b in (("added", cur, prev), ("removed", prev, cur)):
+            parts.append(seq.select(*PLACE_KEY, "seq", "version_time", F.lit(kind).alias("kind"),
+                                    F.explode(F.array_except(a, b)).alias("item"), F.lit(change).alias("change")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -112,18 +109,15 @@ def place_moves(lines: DataFrame) -> DataFrame:
     from storeline.operators.geo import haversine_m
 
     cols = location_columns()
-    recs = place_records(lines, {k: cols[k] for k in ("postal_code", "lat", "lon")}).where(
-        F.col("version_time").isNotNull())
-    w = Window.partitionBy(*PLACE_KEY).orderBy(*[F.col(c) for c in _ORDER])
-    seq = recs.select(
-        *PLACE_KEY, F.row_number().over(w).alias("seq"), F.col("version_time"),
-        F.lag("postal_code").over(w).alias("old_postal"), F.col("postal_code").alias("new_postal"),
-        F.lag("lat").over(w).alias("old_lat"), F.lag("lon").over(w).alias("old_lon"),
+    seq = _sequenced(lines, {k: cols[k] for k in ("postal_code", "lat", "lon")}, ["postal_code", "lat", "lon"])
+    seq = seq.where(F.col("seq") > 1).select(
+        *PLACE_KEY, "seq", "version_time",
+        F.col("prev_postal_code").alias("old_postal"), F.col("postal_code").alias("new_postal"),
+        F.col("prev_lat").alias("old_lat"), F.col("prev_lon").alias("old_lon"),
         F.col("lat").alias("new_lat"), F.col("lon").alias("new_lon"))
-    changed = (seq.where(F.col("seq") > 1)
-               .where(~F.col("old_postal").eqNullSafe(F.col("new_postal"))
-                      | ~F.col("old_lat").eqNullSafe(F.col("new_lat"))
-                      | ~F.col("old_lon").eqNullSafe(F.col("new_lon"))))
+    changed = seq.where(~F.col("old_postal").eqNullSafe(F.col("new_postal"))
+                        | ~F.col("old_lat").eqNullSafe(F.col("new_lat"))
+                        | ~F.col("old_lon").eqNullSafe(F.col("new_lon")))
     moved = haversine_m(F.col("old_lat"), F.col("old_lon"), F.col("new_lat"), F.col("new_lon"))
     return changed.select(*PLACE_KEY, "seq", "version_time", "old_postal", "new_postal",
                           "old_lat", "old_lon", "new_lat", "new_lon", F.round(moved, 1).alias("moved_m"))
