@@ -8,19 +8,15 @@ truly nearby pairs rather than with all pairs.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.config import COUNTRY_BOX, EARTH_RADIUS_M, MASK_TOKEN, PROVINCES
 from storeline.functions import fields as fx
 from storeline.operators.places import current_places, location_columns
+from storeline.session import ensure_checkpoints
 from storeline.sources.feeds import RECORD_KEY, records
 
-log = logging.getLogger(__name__)
-
-
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in metres."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
@@ -41,6 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     checkpointed to the shared checkpoint folder every round so the lineage
     stays short and a lost executor only costs the current round.
     """
+    ensure_checkpoints(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
