@@ -26,7 +26,10 @@ def spark():
     yield s
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def data_dir(request):
     return f"{data_root()}/{request.param}"
 
