@@ -20,54 +20,67 @@ from storeline.sources.feeds import feed_documents, feed_files, feed_lines
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records as sorted field-name lists, and bad non-blank lines with their raw text."""
     return ingest.json_scan(feed_lines(spark, data_dir))
 
 
 def brand_file_scan(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
+    """Feed files of the requested brands with distinct line counts; warns for brands without files."""
     return ingest.brand_file_scan(feed_lines(spark, data_dir), brands)
 
 
 def select_brands(spark: SparkSession, data_dir: str, brands=" CLP, 'dats',clp,") -> DataFrame:
+    """Lines of the files of the brands named by a free-form brand argument."""
     return ingest.select_brands(feed_lines(spark, data_dir), brands)
 
 
 def tolerant_ingest(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
+    """Per file: records, bad lines and loaded/skipped status; fails only if no file loads."""
     return ingest.tolerant_ingest(feed_lines(spark, data_dir), brands)
 
 
 def extract_brand_feeds(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
+    """The record table of the requested brands' line feeds, partners and closures normalised."""
     return ingest.extract_brand_feeds(feed_lines(spark, data_dir), brands)
 
 
 def ingest_document_feeds(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
+    """The record table of pretty-printed whole-file documents."""
     return ingest.ingest_document_feeds(feed_documents(spark, data_dir), brands)
 
 
 def ingest_all_feeds(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
+    """Line-feed and document records together."""
     return ingest.ingest_all_feeds(feed_lines(spark, data_dir), feed_documents(spark, data_dir), brands)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that gives no record, with the reason."""
     return ingest.quarantine_bad_lines(feed_lines(spark, data_dir))
 
 
 def filter_by_brand(spark: SparkSession, data_dir: str, brand: str = "spar") -> DataFrame:
+    """Records of one brand's files."""
     return ingest.filter_by_brand(feed_lines(spark, data_dir), brand)
 
 
 def union_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record against every top-level field name used anywhere, values as JSON text."""
     return ingest.union_brands(feed_lines(spark, data_dir))
 
 
 def normalize_selling_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """sellingPartners of every record as an array of strings."""
     return ingest.normalize_selling_partners(feed_lines(spark, data_dir))
 
 
 def normalize_temporary_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """temporaryClosures of every record as from/till pairs."""
     return ingest.normalize_temporary_closures(feed_lines(spark, data_dir))
 
 
 def incremental_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load batches ingested in order into a commit-logged record table; resumable."""
     target = work_dir(spark, "incremental_feed_ingest")
     return incremental.ingest_batches(feed_lines(spark, data_dir), target)
 
@@ -76,52 +89,64 @@ def incremental_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location table: postal code, province, coordinates, service flags, masked fields."""
     # Persisted so the vocabulary pass and the returned table share one parse.
     extracted = ingest.extract_brand_feeds(feed_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     return transform.transform_locations(extracted)
 
 
 def project_fields_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which address and coordinate fields each brand uses for each role."""
     return transform.project_fields_by_pattern(feed_lines(spark, data_dir))
 
 
 def extract_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's postal field and postal code text."""
     return transform.extract_postal_code(feed_lines(spark, data_dir))
 
 
 def map_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct postal code text with its province and record count."""
     return transform.map_province(feed_lines(spark, data_dir))
 
 
 def extract_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's coordinate fields and numeric latitude and longitude."""
     return transform.extract_coordinates(feed_lines(spark, data_dir))
 
 
 def service_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every service key with its raw spellings and record count."""
     return transform.service_vocabulary(feed_lines(spark, data_dir))
 
 
 def service_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per brand and service key."""
     return transform.service_distribution(feed_lines(spark, data_dir))
 
 
 def one_hot_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One indicator per record and service key found anywhere."""
     return transform.one_hot_services(feed_lines(spark, data_dir))
 
 
 def services_present_flag(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
+    """The table-wide flag telling whether any record names a service."""
     return transform.services_present_flag(feed_lines(spark, data_dir), brands)
 
 
 def tag_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with the brand of its file."""
     return transform.tag_brand(feed_lines(spark, data_dir))
 
 
 def drop_unwanted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record, the field names left once unwanted fields are dropped."""
     return transform.drop_unwanted_columns(feed_lines(spark, data_dir))
 
 
 def mask_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every house and street field of every address, masked."""
     return transform.mask_address(feed_lines(spark, data_dir))
 
 
@@ -129,23 +154,27 @@ def mask_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_brand_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the public and sensitive tiers; rows written per brand."""
     paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
     located, vocab = etl.extract_transform(feed_lines(spark, data_dir))
     return tiers.load_brand_tiers(located, paths, vocab)
 
 
 def brand_locations_end_to_end(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
+    """Extract, transform and publish in one job; returns the location table."""
     paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
     return etl.brand_locations_end_to_end(feed_lines(spark, data_dir), paths, brands)
 
 
 def public_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tiers and return the public tier's rows."""
     paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
     etl.publish(feed_lines(spark, data_dir), paths).collect()
     return tiers.public_rows(spark, paths.public)
 
 
 def sensitive_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tiers and return the sensitive tier's rows."""
     paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
     etl.publish(feed_lines(spark, data_dir), paths).collect()
     cols = [c for c in transform.TRANSFORM_COLUMNS if c != "masked"]
@@ -153,11 +182,13 @@ def sensitive_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewrite_brand_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all brands up to a cutoff, rerun one brand, return rows per brand."""
     paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
     return etl.rewrite_brand_partitions(feed_lines(spark, data_dir), paths)
 
 
 def read_back_public_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish brand by brand, then read all partitions back and count flagged services."""
     paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
     lines = feed_lines(spark, data_dir)
     for brand in ingest.BRANDS:
@@ -169,6 +200,7 @@ def read_back_public_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, house and street values checked, masked and leaked in the public tier."""
     paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
     lines = feed_lines(spark, data_dir)
     etl.publish(lines, paths).collect()
@@ -179,59 +211,73 @@ def masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of records in the feeds."""
     return reports.total_records(feed_lines(spark, data_dir))
 
 
 def records_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per brand."""
     return reports.records_by_brand(feed_lines(spark, data_dir))
 
 
 def missing_postal_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without a postal code."""
     return reports.missing_postal_count(feed_lines(spark, data_dir))
 
 
 def province_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per province, Unknown for none."""
     return reports.province_distribution(feed_lines(spark, data_dir))
 
 
 def missing_coordinates_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without a usable latitude or longitude."""
     return reports.missing_coordinates_count(feed_lines(spark, data_dir))
 
 
 def brand_province_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per brand and province, Unknown for none."""
     return reports.brand_province_counts(feed_lines(spark, data_dir))
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand: files, lines, bad lines, records and record-level quality counts."""
     return reports.feed_quality_report(feed_lines(spark, data_dir))
 
 
 def feed_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field paths and JSON types each brand sends per snapshot month."""
     return reports.feed_field_inventory(feed_lines(spark, data_dir))
 
 
 def postal_code_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postal code texts without a province, with the kind of problem."""
     return reports.postal_code_issues(feed_lines(spark, data_dir))
 
 
 def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose coordinates are missing, zero, swapped or outside the country."""
     return reports.coordinate_outliers(feed_lines(spark, data_dir))
 
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: retry copies and lines repeating an earlier body."""
     return reports.duplicate_line_report(feed_lines(spark, data_dir))
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery manifest against the files that landed."""
     return reports.manifest_reconciliation(feed_files(spark, data_dir), feed_lines(spark, data_dir),
                                            feed_documents(spark, data_dir))
 
 
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their snapshot date files landed, late ones flagged."""
     return reports.late_file_report(feed_lines(spark, data_dir))
 
 
 def daily_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, lines, bad lines and records per brand and arrival day."""
     return reports.daily_feed_volume(feed_lines(spark, data_dir))
 
 
@@ -239,62 +285,77 @@ def daily_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_place_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's latest version with its source and location fields."""
     return places.latest_place_state(feed_lines(spark, data_dir))
 
 
 def place_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every place with its validity interval."""
     return places.place_version_history(feed_lines(spark, data_dir))
 
 
 def place_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services and partners gained or lost between consecutive versions."""
     return places.place_change_events(feed_lines(spark, data_dir))
 
 
 def place_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive versions whose postal code or coordinates changed, with distance moved."""
     return places.place_moves(feed_lines(spark, data_dir))
 
 
 def first_seen_places_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places first seen per brand and day."""
     return places.first_seen_places_by_day(feed_lines(spark, data_dir))
 
 
 def stale_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places whose newest version trails their brand's newest feed by over 30 days."""
     return places.stale_places(feed_lines(spark, data_dir))
 
 
 def partner_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current places per brand and selling partner."""
     return places.partner_distribution(feed_lines(spark, data_dir))
 
 
 def partner_province_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current places and brands per selling partner and province."""
     return places.partner_province_coverage(feed_lines(spark, data_dir))
 
 
 def closure_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temporary closures of current records as dated intervals."""
     return places.closure_intervals(feed_lines(spark, data_dir))
 
 
 def closed_locations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current places closed per brand and day."""
     return places.closed_locations_by_day(feed_lines(spark, data_dir))
 
 
 def open_status_on_date(spark: SparkSession, data_dir: str, day: str = "2026-11-15") -> DataFrame:
+    """Whether each current place is temporarily closed on a day."""
     return places.open_status_on_date(feed_lines(spark, data_dir), day)
 
 
 def province_service_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province, the share of current places offering each service."""
     return places.province_service_matrix(feed_lines(spark, data_dir))
 
 
 def top_postal_codes_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three postal codes with most current places per province."""
     return places.top_postal_codes_per_province(feed_lines(spark, data_dir))
 
 
 def brand_overlap_by_postal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postal codes served by several brands."""
     return places.brand_overlap_by_postal(feed_lines(spark, data_dir))
 
 
 def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current places per brand in a 0.1 degree grid."""
     return places.geo_grid_density(feed_lines(spark, data_dir))
 
 
@@ -302,37 +363,40 @@ def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_brand_duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of place keys describing the same site."""
     return geo.cross_brand_duplicate_places(feed_lines(spark, data_dir))
 
 
 def location_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service areas from k-means on current coordinates."""
     return geo.location_density_clusters(feed_lines(spark, data_dir))
 
 
 def province_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted province for current places whose postal code does not map."""
     return geo.province_from_coordinates(feed_lines(spark, data_dir))
 
 
 def coordinate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How implausible each current place's coordinates are."""
     return geo.coordinate_anomaly_scores(feed_lines(spark, data_dir))
 
 
 def approx_distinct_places_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct places per brand."""
     return approx.distinct_places_by_brand(feed_lines(spark, data_dir))
 
 
 def approx_distinct_postal_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct postal codes per province."""
     return approx.distinct_postal_by_province(feed_lines(spark, data_dir))
 
 
 def approx_heavy_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners with at least one percent of partner mentions."""
     return approx.heavy_partners(feed_lines(spark, data_dir))
 
 
 def approx_closure_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile closure length per brand."""
     return approx.closure_length_quantiles(feed_lines(spark, data_dir))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "annotations", "approx", "etl", "feed_documents", "feed_files",
-    "feed_lines", "geo", "incremental", "ingest", "places", "reports", "tiers", "transform", "work_dir"}]
