@@ -61,30 +61,33 @@ def handover_services(rec: Column) -> Column:
     return json_array(field(rec, "handoverServices"))
 
 
-def selling_partners(rec: Column) -> Column:
+def selling_partners(rec: Column, lean: bool = False) -> Column:
     """sellingPartners as an array of strings.
 
     Absent gives ``[]``, JSON null stays NULL, an array gives its elements as
     text (numbers as written, nested values as JSON text), and a scalar gives a
-    one-element array.
+    one-element array.  ``lean`` records cannot tell absent from null: both
+    give NULL.
     """
     text = field(rec, "sellingPartners")
     arr = json_array(text)
+    absent = F.lit(False) if lean else ~has_field(rec, "sellingPartners")
     return (
-        F.when(~has_field(rec, "sellingPartners"), F.array().cast("array<string>"))
+        F.when(absent, F.array().cast("array<string>"))
         .when(text.isNull(), F.lit(None).cast("array<string>"))
         .when(arr.isNotNull(), arr)
         .otherwise(F.array(text))
     )
 
 
-def temporary_closures(rec: Column) -> Column:
+def temporary_closures(rec: Column, lean: bool = False) -> Column:
     """temporaryClosures as an array of ``{from, till}`` structs.
 
     Absent gives ``[]`` and JSON null stays NULL.  An array of objects gives
     one struct per object with ``from`` and ``till`` read by name; an array of
     strings gives one struct per string with a NULL ``till``; NULL elements
     stay NULL structs.  Any other value, including a mixed array, gives ``[]``.
+    ``lean`` records cannot tell absent from null: both give NULL.
     """
     text = field(rec, "temporaryClosures")
     empty = F.array().cast(CLOSURE_TYPE)
@@ -114,8 +117,9 @@ def temporary_closures(rec: Column) -> Column:
                 .otherwise(empty))
 
     elems = F.when(F.startswith(text, F.lit("[")), F.from_json(text, "array<variant>"))
+    absent = F.lit(False) if lean else ~has_field(rec, "temporaryClosures")
     return (
-        F.when(~has_field(rec, "temporaryClosures"), empty)
+        F.when(absent, empty)
         .when(text.isNull(), F.lit(None).cast(CLOSURE_TYPE))
         .otherwise(let(elems, shape))
     ).cast(CLOSURE_TYPE)

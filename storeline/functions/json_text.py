@@ -18,6 +18,15 @@ from storeline.config import BRAND_FILE_PATTERN
 RECORD_TYPE = "map<string,string>"
 RECORDS_TYPE = "array<struct<element:int,rec:map<string,string>>>"
 
+# The fields most jobs read.  Parsing into this struct lets the JSON reader
+# skip everything else instead of copying every value into a map.
+LEAN_FIELDS = ("placeId", "address", "geoCoordinates", "handoverServices", "sellingPartners",
+               "temporaryClosures", "lastModified")
+_CORRUPT = "_corrupt"
+LEAN_TYPE = "struct<" + ",".join(f"{f}:string" for f in (*LEAN_FIELDS, _CORRUPT)) + ">"
+LEAN_RECORDS_TYPE = f"array<struct<element:int,rec:{LEAN_TYPE}>>"
+_LEAN_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
+
 # Line status values.
 RECORD = "record"
 NULL_BODY = "null"
@@ -48,16 +57,25 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def parse_line(text: Column) -> Column:
+def _parse_object(text: Column, lean: bool) -> Column:
+    """One JSON object text as a record: the full field map, or the lean struct (NULL when malformed)."""
+    if not lean:
+        return F.from_json(text, RECORD_TYPE)
+    return _let(F.from_json(text, LEAN_TYPE, _LEAN_OPTIONS), lambda p: F.when(p[_CORRUPT].isNull(), p))
+
+
+def parse_line(text: Column, lean: bool = False) -> Column:
     """Parse JSON text into ``struct<status, records>``.
 
     ``records`` holds one ``(element, rec)`` entry per object: element 0 for a
     lone object, the 0-based array position for objects inside an array.
     ``status`` is ``record`` when there is at least one record, otherwise the
     reason the text gives none: ``null``, ``blank``, ``invalid_json`` or
-    ``not_object``.  The text is parsed exactly once.
+    ``not_object``.  The text is parsed exactly once.  With ``lean`` each
+    record is a struct of :data:`LEAN_FIELDS` (absent and JSON null both NULL)
+    instead of the map of every field.
     """
-    empty = F.array().cast(RECORDS_TYPE)
+    empty = F.array().cast(LEAN_RECORDS_TYPE if lean else RECORDS_TYPE)
 
     def on_body(body: Column) -> Column:
         ends = F.struct(
@@ -67,12 +85,12 @@ def parse_line(text: Column) -> Column:
 
         def on_ends(e: Column) -> Column:
             first, last = e["first"], e["last"]
-            as_object = F.array(F.struct(F.lit(0).alias("element"), F.from_json(body, RECORD_TYPE).alias("rec")))
+            as_object = F.array(F.struct(F.lit(0).alias("element"), _parse_object(body, lean).alias("rec")))
             as_array = F.transform(
                 F.from_json(body, "array<string>"),
                 lambda x, i: F.struct(
                     i.alias("element"),
-                    F.when(F.startswith(x, F.lit("{")), F.from_json(x, RECORD_TYPE)).alias("rec"),
+                    F.when(F.startswith(x, F.lit("{")), _parse_object(x, lean)).alias("rec"),
                 ),
             )
             raw = (F.when((first == "{") & (last == "}"), as_object)

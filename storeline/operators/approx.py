@@ -21,14 +21,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_places_by_brand(lines: DataFrame) -> DataFrame:
-    recs = records(lines, {"place_id": fx.field(F.col("rec"), "placeId")}).where(F.col("place_id").isNotNull())
+    recs = records(lines, {"place_id": fx.field(F.col("rec"), "placeId")}, lean=True).where(F.col("place_id").isNotNull())
     return recs.groupBy("brand").agg(
         F.approx_count_distinct("place_id", DISTINCT_RSD).cast("double").alias("places_estimate"))
 
 
 def distinct_postal_by_province(lines: DataFrame) -> DataFrame:
     code = fx.postal_code(F.col("address"))
-    recs = records(lines, {"postal": fx.postal_int(code)}, keep=())
+    recs = records(lines, {"postal": fx.postal_int(code)}, keep=(), lean=True)
     recs = recs.withColumn("province", fx.province_of(F.col("postal"))).where(F.col("province").isNotNull())
     return recs.groupBy("province").agg(
         F.approx_count_distinct("postal", DISTINCT_RSD).cast("double").alias("postal_estimate"))
@@ -40,7 +40,8 @@ def heavy_partners(lines: DataFrame, share: float = 0.01) -> DataFrame:
     Mentions are counted with a partial (map-side combined) aggregate, so the
     shuffle carries one row per partner per task; the total is a single number.
     """
-    recs = records(lines, {"partners": fx.partner_set(fx.selling_partners(F.col("rec")))}, keep=())
+    recs = records(lines, {"partners": fx.partner_set(fx.selling_partners(F.col("rec"), lean=True))}, keep=(),
+                   lean=True)
     counts = recs.select(F.explode("partners").alias("partner")).groupBy("partner").agg(
         F.count(F.lit(1)).alias("mentions")).cache()
     total = counts.agg(F.sum("mentions")).first()[0] or 0
@@ -50,7 +51,7 @@ def heavy_partners(lines: DataFrame, share: float = 0.01) -> DataFrame:
 
 def closure_length_quantiles(lines: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile closure length in days per brand, over every record."""
-    recs = records(lines, {"closures": fx.temporary_closures(F.col("rec"))})
+    recs = records(lines, {"closures": fx.temporary_closures(F.col("rec"), lean=True)}, lean=True)
     days = intervals_of(recs.select("feed_file", "line_no", "element", "brand", "closures")).where("valid")
     q = F.percentile_approx("days", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (days.groupBy("brand").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

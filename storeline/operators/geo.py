@@ -207,7 +207,7 @@ def coordinate_anomaly_scores(lines: DataFrame, box=COUNTRY_BOX) -> DataFrame:
         F.percentile_approx("area_km", 0.5, 1000).alias("area_spread_km"))
     # History: median position of the place's earlier versions.
     hist = (records(lines, {"place_id": fx.field(rec, "placeId"),
-                            "lat": cols["lat"], "lon": cols["lon"]})
+                            "lat": cols["lat"], "lon": cols["lon"]}, lean=True)
             .where(F.col("place_id").isNotNull() & fx.in_box(F.col("lat"), F.col("lon"), box))
             .groupBy("brand", "place_id")
             .agg(F.percentile_approx("lat", 0.5, 1000).alias("hist_lat"),
@@ -237,7 +237,8 @@ def masking_audit(lines: DataFrame, public: DataFrame) -> DataFrame:
     """Per brand: house/street values checked, shown masked, and public rows leaking a raw value."""
     addr = F.col("address")
     checked = records(lines, {"checked": F.filter(
-        fx.role_entries(addr, "house", "street"), lambda e: e["value"].isNotNull() & (e["value"] != ""))})
+        fx.role_entries(addr, "house", "street"), lambda e: e["value"].isNotNull() & (e["value"] != ""))},
+        lean=True)
     text_cols = [f.name for f in public.schema.fields if f.dataType.simpleString() == "string" and f.name != "brand"]
     texts = F.concat(
         F.array(*[F.col(c) for c in text_cols]) if text_cols else F.array().cast("array<string>"),

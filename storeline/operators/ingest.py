@@ -159,7 +159,7 @@ def ingest_all_feeds(lines: DataFrame, documents: DataFrame, brands=None) -> Dat
 def filter_by_brand(lines: DataFrame, brand: str) -> DataFrame:
     """Records of one brand's files; the brand comes from the file name."""
     cols = {"place_id": fx.field(F.col("rec"), "placeId"), "last_modified": fx.field(F.col("rec"), "lastModified")}
-    out = records(lines, cols, brands=[brand], keep=())
+    out = records(lines, cols, brands=[brand], keep=(), lean=True)
     return out.select("feed_file", "line_no", "element", "place_id", "last_modified")
 
 

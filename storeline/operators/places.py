@@ -27,11 +27,14 @@ _ORDER = ("version_time", "received_at", "feed_file", "line_no", "element")
 
 
 def place_records(lines: DataFrame, columns: dict[str, Column] | None = None) -> DataFrame:
-    """De-duplicated records that have a place key, with version_time and the requested columns."""
+    """De-duplicated records that have a place key, with version_time and the requested columns.
+
+    Records are parsed lean: place jobs never need to tell an absent field from a JSON null.
+    """
     rec = F.col("rec")
     cols = {"place_id": fx.field(rec, "placeId"), "version_time": fx.version_time(fx.field(rec, "lastModified"))}
     cols.update(columns or {})
-    return records(lines, cols, keep=("brand", "received_at")).where(F.col("place_id").isNotNull())
+    return records(lines, cols, keep=("brand", "received_at"), lean=True).where(F.col("place_id").isNotNull())
 
 
 def latest_versions(recs: DataFrame, payload: list[str]) -> DataFrame:
@@ -91,7 +94,7 @@ def place_change_events(lines: DataFrame) -> DataFrame:
     rec = F.col("rec")
     seq = _sequenced(lines, {
         "services": fx.service_keys(fx.handover_services(rec)),
-        "partners": fx.partner_set(fx.selling_partners(rec)),
+        "partners": fx.partner_set(fx.selling_partners(rec, lean=True)),
     }, ["services", "partners"]).where(F.col("seq") > 1)
     parts = []
     for kind, cur, prev in (("service", "services", "prev_services"), ("partner", "partners", "prev_partners")):
@@ -146,7 +149,7 @@ def stale_places(lines: DataFrame, max_age_days: int = 30) -> DataFrame:
 # --- partners ----------------------------------------------------------------
 
 def _partner_places(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    cols = {"partners": fx.partner_set(fx.selling_partners(F.col("rec")))}
+    cols = {"partners": fx.partner_set(fx.selling_partners(F.col("rec"), lean=True))}
     cols.update(extra or {})
     cur = current_places(lines, cols)
     return cur.select("brand", "place_id", *(extra or {}).keys(), F.explode("partners").alias("partner"))
@@ -167,7 +170,7 @@ def partner_province_coverage(lines: DataFrame) -> DataFrame:
 
 def closure_intervals(lines: DataFrame) -> DataFrame:
     """Temporary closures of each place's current record as dated intervals."""
-    cur = current_places(lines, {"closures": fx.temporary_closures(F.col("rec"))})
+    cur = current_places(lines, {"closures": fx.temporary_closures(F.col("rec"), lean=True)})
     return intervals_of(cur.select("brand", "place_id", "closures"))
 
 
@@ -194,7 +197,7 @@ def open_status_on_date(lines: DataFrame, day: dt.date | str = "2026-11-15") ->
     d = F.lit(str(day)).cast("date")
     rec = F.col("rec")
     cur = current_places(lines, {
-        "closures": fx.temporary_closures(rec),
+        "closures": fx.temporary_closures(rec, lean=True),
         "province": fx.province(fx.postal_code(F.col("address"))),
     })
 

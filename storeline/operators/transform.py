@@ -101,7 +101,8 @@ def masked_field_names(located: DataFrame, limit: int = 4096) -> list[str]:
 
 def services_present_flag(lines: DataFrame, brands=None) -> DataFrame:
     """Per record, the table-wide flag telling whether any record names a service."""
-    recs = records(lines, {"keys": fx.service_keys(fx.handover_services(F.col("rec")))}, brands=brands, keep=())
+    recs = records(lines, {"keys": fx.service_keys(fx.handover_services(F.col("rec")))}, brands=brands, keep=(),
+                   lean=True)
     # One early-exit probe decides the constant; no per-row test is involved.
     present = not recs.where(F.size("keys") > 0).isEmpty()
     return recs.select(*RECORD_KEY, F.lit(1 if present else 0).alias("has_handover_services"))
@@ -110,7 +111,7 @@ def services_present_flag(lines: DataFrame, brands=None) -> DataFrame:
 def one_hot_services(lines: DataFrame) -> DataFrame:
     """Long form of the indicators: one row per record and service key found anywhere."""
     # Persisted: the vocabulary pass and the long output share one parse.
-    recs = records(lines, {"handover_services": fx.handover_services(F.col("rec"))}, keep=()).persist(
+    recs = records(lines, {"handover_services": fx.handover_services(F.col("rec"))}, keep=(), lean=True).persist(
         StorageLevel.MEMORY_AND_DISK)
     vocab = discover_services(recs)
     if not vocab:
@@ -122,7 +123,7 @@ def one_hot_services(lines: DataFrame) -> DataFrame:
 
 def mask_address(lines: DataFrame) -> DataFrame:
     """One row per record with an address object and each of its house or street fields, masked."""
-    recs = records(lines, {"address": F.col("address")}, keep=())
+    recs = records(lines, {"address": F.col("address")}, keep=(), lean=True)
     entries = fx.role_entries(F.col("address"), "house", "street")
     return (recs.where(F.col("address").isNotNull())
             .select(*RECORD_KEY, F.explode(entries).alias("e"))
@@ -131,12 +132,12 @@ def mask_address(lines: DataFrame) -> DataFrame:
 
 def extract_postal_code(lines: DataFrame) -> DataFrame:
     entry = fx.postal_entry(F.col("address"))
-    return records(lines, {"postal_field": entry["key"], "postal_code": entry["value"]})
+    return records(lines, {"postal_field": entry["key"], "postal_code": entry["value"]}, lean=True)
 
 
 def map_province(lines: DataFrame) -> DataFrame:
     """Every distinct postal code text with its province and how many records carry it."""
-    recs = records(lines, {"postal_code": fx.postal_code(F.col("address"))}, keep=())
+    recs = records(lines, {"postal_code": fx.postal_code(F.col("address"))}, keep=(), lean=True)
     return (recs.where(F.col("postal_code").isNotNull()).groupBy("postal_code")
             .agg(F.count(F.lit(1)).alias("records"))
             .select("postal_code", fx.province(F.col("postal_code")).alias("province"), "records"))
@@ -148,12 +149,12 @@ def extract_coordinates(lines: DataFrame) -> DataFrame:
     return records(lines, {
         "lat_field": lat["key"], "lon_field": lon["key"],
         "lat": fx.coordinate(lat["value"]), "lon": fx.coordinate(lon["value"]),
-    })
+    }, lean=True)
 
 
 def service_vocabulary(lines: DataFrame) -> DataFrame:
     """Each service key with the raw spellings that give it and the records holding it."""
-    recs = records(lines, {"services": fx.handover_services(F.col("rec"))}, keep=())
+    recs = records(lines, {"services": fx.handover_services(F.col("rec"))}, keep=(), lean=True)
     elems = recs.select(*RECORD_KEY, F.explode("services").alias("raw")).withColumn("service", fx.service_key(F.col("raw")))
     elems = elems.where(F.col("service").isNotNull())
     return (elems.groupBy("service")
@@ -163,7 +164,7 @@ def service_vocabulary(lines: DataFrame) -> DataFrame:
 
 def service_distribution(lines: DataFrame) -> DataFrame:
     """Records per brand and service key; a key repeated within a record counts once."""
-    recs = records(lines, {"keys": fx.service_keys(fx.handover_services(F.col("rec")))})
+    recs = records(lines, {"keys": fx.service_keys(fx.handover_services(F.col("rec")))}, lean=True)
     return (recs.select("brand", F.explode("keys").alias("service"))
             .groupBy("brand", "service").agg(F.count(F.lit(1)).alias("records")))
 
@@ -174,7 +175,7 @@ def project_fields_by_pattern(lines: DataFrame) -> DataFrame:
     recs = records(lines, {
         "address_fields": F.map_keys(F.col("address")),
         "geo_fields": F.map_keys(F.col("geo")),
-    })
+    }, lean=True)
     parts = []
     for role, parent in ROLE_PARENT.items():
         col = "address_fields" if parent == "address" else "geo_fields"

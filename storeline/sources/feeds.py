@@ -93,9 +93,12 @@ def line_status(lines: DataFrame) -> DataFrame:
     )
 
 
-def raw_records(lines: DataFrame, brands: Iterable[str] | None = None, branded_only: bool = True) -> DataFrame:
-    """Records of the lines, one row per (copy of a) line and element, with the record map ``rec``.
+def raw_records(lines: DataFrame, brands: Iterable[str] | None = None, branded_only: bool = True,
+                lean: bool = False) -> DataFrame:
+    """Records of the lines, one row per (copy of a) line and element, with the record ``rec``.
 
+    ``rec`` is the map of every field, or with ``lean`` the struct of the
+    common fields (absent and JSON null alike NULL; cheaper to parse).
     Copies are still present; callers project what they need and call
     :func:`records` (or :func:`dedup`) to remove them.
     """
@@ -104,7 +107,7 @@ def raw_records(lines: DataFrame, brands: Iterable[str] | None = None, branded_o
         df = df.where(F.col("brand").isin(list(brands)))
     elif branded_only:
         df = df.where(F.col("brand").isNotNull())
-    recs = parse_line(F.col("body"))["records"]
+    recs = parse_line(F.col("body"), lean=lean)["records"]
     return with_objects(df.select(
         "feed_file", "line_no", "brand", "received_at", "load_batch",
         F.inline(recs),
@@ -120,14 +123,15 @@ def with_objects(recs: DataFrame) -> DataFrame:
 
 def records(lines: DataFrame, columns: dict[str, Column] | None = None,
             brands: Iterable[str] | None = None, branded_only: bool = True,
-            keep: Iterable[str] = ("brand",)) -> DataFrame:
+            keep: Iterable[str] = ("brand",), lean: bool = False) -> DataFrame:
     """De-duplicated records with the requested derived columns.
 
     ``columns`` maps output names to expressions over ``rec`` (and the line
     columns); they are computed before copies are removed so the shuffle only
-    carries them.
+    carries them.  ``lean`` parses only the common fields (see
+    :func:`raw_records`); use it when absent and JSON null mean the same.
     """
-    raw = raw_records(lines, brands=brands, branded_only=branded_only)
+    raw = raw_records(lines, brands=brands, branded_only=branded_only, lean=lean)
     cols = [F.col(c) for c in RECORD_KEY] + [F.col(c) for c in keep]
     cols += [expr.alias(name) for name, expr in (columns or {}).items()]
     return dedup(raw.select(*cols), RECORD_KEY)
