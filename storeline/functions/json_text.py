@@ -118,14 +118,14 @@ def parse_line(text: Column, lean: bool = False) -> Column:
             .otherwise(_let(without_bom(text), on_body)))
 
 
-def parse_columns(text: Column) -> Column:
+def parse_columns(text: Column, lean: bool = False) -> Column:
     """Generator yielding the ``status`` and ``records`` columns of :func:`parse_line`.
 
     Used as ``df.select(..., parse_columns(col))``: the generator is a plan
     barrier, so later filters on ``status`` are not pushed into (and do not
     repeat) the parse.
     """
-    return F.inline(F.array(parse_line(text)))
+    return F.inline(F.array(parse_line(text, lean=lean)))
 
 
 def json_object(text: Column) -> Column:

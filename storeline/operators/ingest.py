@@ -132,7 +132,7 @@ def tolerant_ingest(lines: DataFrame, brands=None) -> DataFrame:
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Every line of every file that gives no record, with the reason and raw body."""
-    p = parsed_lines(lines).where(F.col("status") != RECORD)
+    p = parsed_lines(lines, lean=True).where(F.col("status") != RECORD)
     return dedup(p.select("feed_file", "line_no", "brand", F.col("status").alias("reason"), "body"), LINE_KEY)
 
 

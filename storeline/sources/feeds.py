@@ -77,15 +77,19 @@ def with_brand(lines: DataFrame) -> DataFrame:
     return lines.withColumn("brand", file_brand(F.col("feed_file")))
 
 
-def parsed_lines(lines: DataFrame, text_col: str = "body") -> DataFrame:
-    """Lines with ``brand``, ``status`` and ``records`` (copies not yet removed)."""
+def parsed_lines(lines: DataFrame, text_col: str = "body", lean: bool = False) -> DataFrame:
+    """Lines with ``brand``, ``status`` and ``records`` (copies not yet removed).
+
+    ``lean`` records hold only the common fields (see :func:`raw_records`); the
+    status is the same either way.
+    """
     staged = with_brand(lines)
-    return staged.select(*staged.columns, parse_columns(F.col(text_col)))
+    return staged.select(*staged.columns, parse_columns(F.col(text_col), lean=lean))
 
 
 def line_status(lines: DataFrame) -> DataFrame:
     """One row per distinct line: feed_file, line_no, brand, received_at, load_batch, status, records (count)."""
-    p = parsed_lines(lines)
+    p = parsed_lines(lines, lean=True)
     return dedup(
         p.select("feed_file", "line_no", "brand", "received_at", "load_batch", "status",
                  F.size("records").cast("bigint").alias("records")),
