@@ -157,7 +157,7 @@ def document_records(documents: DataFrame, brands: Iterable[str] | None = None)
 
 def document_status(documents: DataFrame) -> DataFrame:
     """One row per document: feed_file, brand, status, records."""
-    p = parsed_lines(documents, text_col="content")
+    p = parsed_lines(documents, text_col="content", lean=True)
     return p.select("feed_file", "brand", "received_at", "load_batch", "status",
                     F.size("records").cast("bigint").alias("records"))
 
