@@ -175,3 +175,16 @@ def test_place_moves(spark, data_dir, model):
             if (model.postal(a), *model.latlon(a)) != (model.postal(b), *model.latlon(b)):
                 want[(*pk, i + 1)] = (model.postal(a), model.postal(b))
     assert {k: (v["old_postal"], v["new_postal"]) for k, v in got.items()} == want
+
+
+def test_days_do_not_depend_on_session_time_zone(spark, data_dir):
+    def run():
+        return (sorted(map(str, jobs.daily_feed_volume(spark, data_dir).collect())),
+                sorted(map(str, jobs.first_seen_places_by_day(spark, data_dir).collect())),
+                sorted(map(str, jobs.stale_places(spark, data_dir).select("brand", "place_id", "days_behind").collect())))
+    base = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert run() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
