@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from storeline.llm.words import in_slices
 
-PARTS = 128
+PARTS = 64
 PART_DIGITS = 4
 NO_PHRASE = "-" * PART_DIGITS
 
@@ -37,7 +37,7 @@ def phrases(text: str) -> set[str]:
 
 
 def signature(text: str) -> str:
-    """128 parts of four hex digits: of the phrase hashes in each class, the low bits of the least.
+    """64 parts of four hex digits: of the phrase hashes in each class, the low bits of the least.
 
     A class without a phrase has ``----``; an empty text has only such parts.
     """
@@ -45,7 +45,7 @@ def signature(text: str) -> str:
     hashed = np.fromiter((xxhash.xxh3_64_intdigest(p.encode("utf-8", "surrogatepass")) for p in found), np.uint64, len(found))
     least = np.full(PARTS, np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(least, (hashed & np.uint64(PARTS - 1)).astype(np.intp), hashed)
-    digits = ((least >> np.uint64(7)) & np.uint64(0xFFFF)).astype(">u2").tobytes().hex()
+    digits = ((least >> np.uint64(6)) & np.uint64(0xFFFF)).astype(">u2").tobytes().hex()
     filled = np.bincount((hashed & np.uint64(PARTS - 1)).astype(np.intp), minlength=PARTS) > 0
     return "".join(digits[i * PART_DIGITS: (i + 1) * PART_DIGITS] if has else NO_PHRASE for i, has in enumerate(filled))
 
