@@ -124,7 +124,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), key: str =
              .select("number", "shard", "slot", turn.cast("int").alias("turn"),
                      permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("number") * 1009 + turn + seed).alias("block")))
     part = F.when(F.col("slot").isNotNull(), F.struct("shard", "slot", "turn", "first", "words"))
-    return (pieces.join(taken, ["number", "block"], "left")
+    # The slots come from a short table but grow with the corpus; the hint keeps Spark from broadcasting them.
+    return (pieces.join(taken.hint("merge"), ["number", "block"], "left")
             .groupBy(key, "number", "start", "size", "source_size", "target")
             .agg(F.sort_array(F.collect_list(part)).alias("parts")).drop("number", "start"))
 
