@@ -25,7 +25,7 @@ SIZE = 8
 NGRAMS = (2, 3, 4)
 EPOCHS = 8
 RATE = 0.3
-TRAINING_TEXTS = 1_500  # of each class
+TRAINING_TEXTS = 1_000  # of each class
 SPACE = r"[\t-\r ]+"
 
 

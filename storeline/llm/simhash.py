@@ -24,7 +24,7 @@ from storeline.operators.components import component_labels
 from storeline.session import ensure_checkpoints
 
 BITS = 64
-FITTING_SAMPLE = 3_000
+FITTING_SAMPLE = 1_000
 BLOCK = 1 << 15
 PROBE_COST = 10.0  # of sending one probe, against comparing one candidate
 
