@@ -25,14 +25,14 @@ def _unit(*columns) -> F.Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _move(placed: DataFrame, links: DataFrame, room: float) -> DataFrame:
+def _move(placed: DataFrame, links: DataFrame, room: float, turn: int) -> DataFrame:
     """One round: ``placed`` (id, shard) after the moves that the quotas allow, with ``moved``."""
     spread = links.join(placed, "id").groupBy("group", "shard").agg(F.count("*").alias("n"))
     votes = (links.join(spread.groupBy("group").agg(F.collect_list(F.struct("shard", "n")).alias("spread")), "group")
              .select("id", "group", F.inline("spread")).groupBy("id", "shard")
              .agg(F.sum("n").alias("n"), F.min("group").alias("group")))
-    wish = votes.groupBy("id").agg(F.max(F.struct("n", (-F.col("shard")).alias("shard"), "group")).alias("best"))
-    asked = (placed.join(wish, "id", "left").select("id", "shard", (-F.col("best.shard")).alias("to"), F.col("best.group").alias("group"))
+    wish = votes.groupBy("id").agg(F.max(F.struct("n", F.xxhash64("group", "shard").alias("draw"), "shard", "group")).alias("best"))
+    asked = (placed.join(wish, "id", "left").select("id", "shard", F.col("best.shard").alias("to"), F.col("best.group").alias("group"))
              .withColumn("band", F.floor(_unit("group") * BANDS)))
     movers = asked.where("to != shard").groupBy("to", "band").agg(F.count("*").alias("n"))
     # What wants to leave a shard makes room in it; one that gets too full that way accepts less in the next round.
@@ -41,7 +41,7 @@ def _move(placed: DataFrame, links: DataFrame, room: float) -> DataFrame:
     before = F.sum("n").over(Window.partitionBy("to").orderBy("band")) - F.col("n")
     quota = (movers.withColumn("before", before).join(sizes, "to", "left")
              .select("to", "band", F.greatest(F.lit(0.0), (room - F.coalesce("size", F.lit(0)) - F.col("before")) / F.col("n")).alias("open")))
-    moves = (F.col("to") != F.col("shard")) & (_unit("id", F.lit("turn")) < F.coalesce("open", F.lit(0.0)))
+    moves = (F.col("to") != F.col("shard")) & (_unit("id", F.lit(turn)) < F.coalesce("open", F.lit(0.0)))
     return (asked.join(F.broadcast(quota), ["to", "band"], "left")  # at most BANDS rows for each shard
             .select("id", F.when(moves, F.col("to")).otherwise(F.col("shard")).alias("shard"), F.coalesce(moves, F.lit(False)).alias("moved")))
 
@@ -57,8 +57,8 @@ def balanced_shards(documents: DataFrame, links: DataFrame, shards: int = 8, rou
     ensure_checkpoints(documents.sparkSession)
     total = documents.count()
     placed = links.select("id").distinct().withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).checkpoint()
-    for _ in range(rounds if not placed.isEmpty() else 0):
-        step = _move(placed, links, total / shards).checkpoint()
+    for turn in range(rounds if not placed.isEmpty() else 0):
+        step = _move(placed, links, total / shards, turn).checkpoint()
         placed = step.select("id", "shard")
         if step.where("moved").isEmpty():
             break

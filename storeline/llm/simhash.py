@@ -60,7 +60,7 @@ def fingerprinter(shingle_words: int):
 
 def correlated_parts(bits: np.ndarray, parts: int) -> list[list[int]]:
     """Split the columns of ``bits`` into ``parts`` groups of near equal size, each of columns that vary together."""
-    spread = bits - bits.mean(0)
+    spread = bits - bits.sum(0) / max(len(bits), 1)
     norm = np.maximum(np.sqrt((spread**2).sum(0)), 1e-9)
     alike = np.abs(spread.T @ spread / np.outer(norm, norm))
     left, groups = set(range(bits.shape[1])), []
@@ -118,6 +118,8 @@ def close_pairs(prints: DataFrame, distance: int, sample: int = FITTING_SAMPLE)
     repeat.  The split into parts is fitted on about ``sample`` values; it decides
     how fast pairs are found, not which.
     """
+    if prints.isEmpty():
+        return prints.select(F.col("fingerprint").alias("low"), F.col("fingerprint").alias("high"))
     fitted = np.array([r[0] for r in bounded_sample(prints, "fingerprint", sample).collect()], np.int64).view(np.uint64)
     parts = plan(fitted, prints.count(), distance)
     value = F.col("fingerprint")
