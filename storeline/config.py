@@ -55,6 +55,3 @@ COUNTRY_BOX: tuple[float, float, float, float] = (49.45, 51.55, 2.50, 6.45)
 
 # Mean earth radius in metres, for great-circle distances.
 EARTH_RADIUS_M = 6371008.8
-
-# Upper bound on distinct service keys that may become columns or map keys.
-MAX_SERVICE_KEYS = 4096

@@ -241,8 +241,15 @@ def mask_value(value: Column) -> Column:
 
 
 def masked_fields(addr: Column) -> Column:
-    """House and street fields of the address, masked, as a map; NULL without an address."""
-    entries = role_entries(addr, "house", "street")
+    """House and street fields of the address, masked, as a map; NULL without an address.
+
+    Of a field that the address repeats, the first stays.
+    """
+    def first_of_name(entries: Column) -> Column:
+        names = F.transform(entries, lambda e: e["key"])
+        return F.filter(entries, lambda e, i: F.array_position(names, e["key"]) == i + 1)
+
+    entries = let(role_entries(addr, "house", "street"), first_of_name)
     return F.when(
         addr.isNotNull(),
         F.map_from_entries(F.transform(entries, lambda e: F.struct(e["key"], mask_value(e["value"])))),

@@ -22,10 +22,8 @@ RECORDS_TYPE = "array<struct<element:int,rec:map<string,string>>>"
 # skip everything else instead of copying every value into a map.
 LEAN_FIELDS = ("placeId", "address", "geoCoordinates", "handoverServices", "sellingPartners",
                "temporaryClosures", "lastModified")
-_CORRUPT = "_corrupt"
-LEAN_TYPE = "struct<" + ",".join(f"{f}:string" for f in (*LEAN_FIELDS, _CORRUPT)) + ">"
+LEAN_TYPE = "struct<" + ",".join(f"{f}:string" for f in LEAN_FIELDS) + ">"
 LEAN_RECORDS_TYPE = f"array<struct<element:int,rec:{LEAN_TYPE}>>"
-_LEAN_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
 
 # Line status values.
 RECORD = "record"
@@ -34,11 +32,8 @@ BLANK = "blank"
 INVALID_JSON = "invalid_json"
 NOT_OBJECT = "not_object"
 
-# A complete JSON scalar (what a line may hold besides an object or array).
-_JSON_SCALAR = (
-    r'^(null|true|false|NaN|-?Infinity|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'
-    r'|"([^"\\]|\\.)*")$'
-)
+# Only double quotes delimit JSON strings.
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def file_brand(feed_file: Column) -> Column:
@@ -57,11 +52,19 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _parse_object(text: Column, lean: bool) -> Column:
-    """One JSON object text as a record: the full field map, or the lean struct (NULL when malformed)."""
-    if not lean:
-        return F.from_json(text, RECORD_TYPE)
-    return _let(F.from_json(text, LEAN_TYPE, _LEAN_OPTIONS), lambda p: F.when(p[_CORRUPT].isNull(), p))
+def _only(text: Column, kind: str) -> Column:
+    """The text's one JSON value as ``kind``, NULL when it holds anything but one valid value of that kind.
+
+    Parsed as the only element of an array: text after the value breaks the
+    array, or makes it longer.
+    """
+    return _let(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", _STRICT),
+                lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
+
+
+def _is_value(text: Column) -> Column:
+    """Whether the text is one valid JSON value; ``null`` is one."""
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)) == 1, F.lit(False))
 
 
 def parse_line(text: Column, lean: bool = False) -> Column:
@@ -85,27 +88,28 @@ def parse_line(text: Column, lean: bool = False) -> Column:
 
         def on_ends(e: Column) -> Column:
             first, last = e["first"], e["last"]
-            as_object = F.array(F.struct(F.lit(0).alias("element"), _parse_object(body, lean).alias("rec")))
-            as_array = F.transform(
-                F.from_json(body, "array<string>"),
+            kind = LEAN_TYPE if lean else RECORD_TYPE
+            as_object = F.array(F.struct(F.lit(0).alias("element"), _only(body, kind).alias("rec")))
+            # As text a string that looks like an object can't be told from one; the VARIANT view knows.
+            as_array = _let(F.struct(_only(body, "array<string>").alias("texts"), F.from_json(body, "array<variant>", _STRICT).alias("values")), lambda both: F.transform(
+                both["texts"],
                 lambda x, i: F.struct(
                     i.alias("element"),
-                    F.when(F.startswith(x, F.lit("{")), _parse_object(x, lean)).alias("rec"),
+                    F.when(F.startswith(F.schema_of_variant(F.get(both["values"], i)), F.lit("OBJECT")), _only(x, kind)).alias("rec"),
                 ),
-            )
+            ))
             raw = (F.when((first == "{") & (last == "}"), as_object)
                    .when((first == "[") & (last == "]"), as_array))
 
             def on_raw(r: Column) -> Column:
                 recs = F.filter(r, lambda x: x["rec"].isNotNull())
-                scalar = F.regexp_replace(body, r"^[ \t\r\n]+|[ \t\r\n]+$", "").rlike(_JSON_SCALAR)
                 status = (
                     F.when(body.rlike(r"(?U)^\s*$"), F.lit(BLANK))
                     .when(first.isin("{", "["),
                           F.when(r.isNull() | (F.size(recs) == 0) & (first == "{"), F.lit(INVALID_JSON))
                           .when(F.size(recs) > 0, F.lit(RECORD))
                           .otherwise(F.lit(NOT_OBJECT)))
-                    .when(scalar, F.lit(NOT_OBJECT))
+                    .when(_is_value(body), F.lit(NOT_OBJECT))
                     .otherwise(F.lit(INVALID_JSON))
                 )
                 return F.struct(status.alias("status"), F.coalesce(recs, empty).alias("records"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from storeline.config import COUNTRY_BOX, EARTH_RADIUS_M, MASK_TOKEN, PROVINCES
 from storeline.functions import fields as fx
+from storeline.operators.components import component_labels
 from storeline.operators.places import current_places, location_columns
-from storeline.session import ensure_checkpoints
 from storeline.sources.feeds import RECORD_KEY, records
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -26,32 +26,6 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-# --- connected components ----------------------------------------------------
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the least node id of its connected component.
-
-    ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst``.  Each round every
-    node takes the least label among itself and its neighbours (one join and
-    one aggregate); the loop stops when no label changes.  Labels are
-    checkpointed to the shared checkpoint folder every round so the lineage
-    stays short and a lost executor only costs the current round.
-    """
-    ensure_checkpoints(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both.src == labels.id).select(F.col("dst").alias("id"), "label")
-        new = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def cross_brand_duplicate_places(lines: DataFrame, radius_m: float = 25.0, box=COUNTRY_BOX) -> DataFrame:
     """Cluster place keys that describe the same site: equal address key, or within ``radius_m``."""
     rec = F.col("rec")
@@ -78,8 +52,8 @@ def cross_brand_duplicate_places(lines: DataFrame, radius_m: float = 25.0, box=C
     near_edges = _near_pairs(reps.select(F.col("rep").alias("id"), "lat", "lon"), radius_m)
 
     edges = addr_edges.unionByName(same_edges).unionByName(near_edges)
-    nodes = cur.select("id")
-    comp = connected_components(nodes, edges)
+    comp = (cur.select("id").join(component_labels(edges), "id", "left")
+            .select("id", F.coalesce("label", "id").alias("label")))
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
     out = comp.join(sizes, "label")
     return out.select(

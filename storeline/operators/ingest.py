@@ -163,19 +163,17 @@ def filter_by_brand(lines: DataFrame, brand: str) -> DataFrame:
     return out.select("feed_file", "line_no", "element", "place_id", "last_modified")
 
 
-def union_brands(lines: DataFrame, max_fields: int = 4096) -> DataFrame:
+def union_brands(lines: DataFrame) -> DataFrame:
     """Long form of the by-name union: one row per record and field used by any record.
 
     The field vocabulary is the distinct top-level field names over all records
-    (a small, size-checked set gathered by one aggregate); a record lacking a
+    (gathered by one aggregate); a record lacking a
     field gets NULL.  Values are the field's JSON text, numbers as written.
     """
     # Persisted: the field-name pass and the long output share one parse.
     typed = raw_typed_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
     names = (typed.select(F.explode(F.map_keys("rec")).alias("field"))
-             .where(F.col("field") != "brand").distinct().limit(max_fields + 1).collect())
-    if len(names) > max_fields:
-        raise ValueError(f"more than {max_fields} distinct field names; union too wide")
+             .where(F.col("field") != "brand").distinct().collect())
     vocab = sorted(r["field"] for r in names)
     fields_col = F.array(*[F.lit(n) for n in vocab]) if vocab else F.array().cast("array<string>")
     out = typed.select("feed_file", "line_no", "element", "rec", "vrec", F.explode(fields_col).alias("field"))

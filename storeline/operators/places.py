@@ -220,9 +220,7 @@ def province_service_matrix(lines: DataFrame) -> DataFrame:
         "keys": fx.service_keys(fx.handover_services(rec)),
         "province": fx.province(fx.postal_code(F.col("address"))),
     }).select("province", "keys").cache()
-    vocab = sorted(r["k"] for r in cur.select(F.explode("keys").alias("k")).distinct().limit(4097).collect())
-    if len(vocab) > 4096:
-        raise ValueError("too many service keys")
+    vocab = sorted(r["k"] for r in cur.select(F.explode("keys").alias("k")).distinct().collect())
     flags = cur.select(F.coalesce("province", F.lit(UNKNOWN_PROVINCE)).alias("province"),
                        F.explode(service_flags(F.col("keys"), vocab)).alias("service", "flag"))
     # service_flags expects raw services; keys are already normalised, so normalising again is a no-op.

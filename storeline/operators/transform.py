@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.config import MAX_SERVICE_KEYS, ROLE_PARENT, ROLE_PATTERNS, UNKNOWN_PROVINCE, UNWANTED_FIELDS
+from storeline.config import ROLE_PARENT, ROLE_PATTERNS, UNKNOWN_PROVINCE, UNWANTED_FIELDS
 from storeline.functions import fields as fx
 from storeline.operators.report import observe
 from storeline.sources.feeds import RECORD_KEY, records
@@ -24,12 +24,9 @@ TRANSFORM_COLUMNS = (
 
 # --- service vocabulary ------------------------------------------------------
 
-def discover_services(extracted: DataFrame, limit: int = MAX_SERVICE_KEYS) -> list[str]:
-    """Sorted distinct service keys of the table (one aggregate; size checked)."""
-    keys = (extracted.select(F.explode(fx.service_keys(F.col("handover_services"))).alias("k"))
-            .distinct().limit(limit + 1).collect())
-    if len(keys) > limit:
-        raise ValueError(f"more than {limit} distinct service keys; pass an explicit vocabulary")
+def discover_services(extracted: DataFrame) -> list[str]:
+    """Sorted distinct service keys of the table (one aggregate)."""
+    keys = extracted.select(F.explode(fx.service_keys(F.col("handover_services"))).alias("k")).distinct().collect()
     return sorted(r["k"] for r in keys)
 
 
@@ -80,20 +77,36 @@ def transform_locations(extracted: DataFrame, services: list[str] | None = None,
     )
 
 
+def distinct_names(names: list[str], taken: list[str]) -> list[str]:
+    """``names``, numbered where one differs from an earlier or taken name in case at most.
+
+    Column names that differ only in case are one column to Spark's writers.
+    """
+    used, out = {t.lower() for t in taken}, []
+    for name in names:
+        new, n = name, 1
+        while new.lower() in used:
+            n += 1
+            new = f"{name}_{n}"
+        used.add(new.lower())
+        out.append(new)
+    return out
+
+
 def wide_locations(located: DataFrame, vocabulary: list[str], masked_names: list[str]) -> DataFrame:
-    """Wide form: one int column ``has_<key>`` per service key (sorted) and one column per masked field."""
-    cols = [F.col(c) for c in located.columns]
-    cols += [F.col("service_flags").getItem(k).alias(f"has_{k}") for k in sorted(vocabulary)]
-    cols += [F.col("masked").getItem(n).alias(n) for n in masked_names]
-    return located.select(*cols)
-
-
-def masked_field_names(located: DataFrame, limit: int = 4096) -> list[str]:
-    """Distinct names of the masked address fields (one aggregate; size checked)."""
-    names = (located.select(F.explode(F.map_keys("masked")).alias("n")).distinct()
-             .limit(limit + 1).collect())
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} distinct house and street fields")
+    """Wide form: one int column ``has_<key>`` per service key (sorted) and one column per masked field.
+
+    A name that is taken already gets a number: ``street`` beside ``Street`` becomes ``street_2``.
+    """
+    keys = sorted(vocabulary)
+    names = distinct_names([*(f"has_{k}" for k in keys), *masked_names], located.columns)
+    values = [*(F.col("service_flags").getItem(k) for k in keys), *(F.col("masked").getItem(n) for n in masked_names)]
+    return located.select(*located.columns, *(value.alias(name) for value, name in zip(values, names)))
+
+
+def masked_field_names(located: DataFrame) -> list[str]:
+    """Distinct names of the masked address fields (one aggregate)."""
+    names = located.select(F.explode(F.map_keys("masked")).alias("n")).distinct().collect()
     return sorted(r["n"] for r in names)
 
 
