@@ -23,7 +23,8 @@ from storeline.llm.toxicity import fold
 from storeline.llm.words import bounded_sample, in_slices, joined_bytes, words_of
 
 TRAINING_TEXTS = 8_000
-LONGEST_PIECE = 12
+LONGEST_PIECE = 6
+IDENTIFIED_BYTES = 4 << 20  # of text at a time; the larger, the fewer words are scored twice
 RUN = 24  # letters that are cut together; longer words are taken in runs
 SCALE = 4096.0  # for each byte, so that products stay within a double; it cancels between languages
 PRIME = np.uint64(1099511628211)
@@ -152,7 +153,7 @@ def identifier(spark: SparkSession, model: Model):
     @F.arrow_udf("lang string, score double")
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield in_slices(one, batch)
+            yield in_slices(one, batch, IDENTIFIED_BYTES)
 
     return identify
 
