@@ -180,6 +180,21 @@ def postal_int(code: Column) -> Column:
     return F.regexp_extract(code, r"^ *\+?([0-9]+) *$", 1).try_cast("int")
 
 
+def is_integer(code: Column) -> Column:
+    """Whether a postal code text is an integer of any size."""
+    return code.rlike(r"^ *\+?[0-9]+ *$")
+
+
+def address_key(addr: Column) -> dict[str, Column]:
+    """What tells one address from another: postal integer, street and house, whatever their case and spacing."""
+    street, house = role_entry(addr, "street")["value"], role_entry(addr, "house")["value"]
+    return {
+        "postal": postal_int(postal_code(addr)),
+        "street": F.lower(F.trim(F.regexp_replace(street, r"(?U)\s+", " "))),
+        "house": F.lower(F.regexp_replace(house, r"(?U)^\s+|\s+$", "")),
+    }
+
+
 def _labels_by_hundred() -> list[str | None]:
     """Province label of every hundred from 1000 to 9999 (the ranges are whole hundreds)."""
     labels = []

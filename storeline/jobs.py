@@ -2,7 +2,8 @@
 
 The folder holds ``feed_lines.parquet``, ``feed_documents.parquet`` and
 ``feed_files.parquet``.  Jobs that publish tables write them under the
-session's shared checkpoint folder (``spark.checkpoint.dir``).
+folder given as ``target``, where later runs go on; without one they take a new
+folder under the session's shared checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.operators import approx, geo, ingest, places, reports, transform
-from storeline.plans import etl, incremental, tiers
+from storeline.operators import approx, calendar, geo, ingest, master, nearest, places, reports, transform
+from storeline.plans import etl, incremental, retention, tiers
 from storeline.session import work_dir
-from storeline.sources.feeds import feed_documents, feed_files, feed_lines
+from storeline.sources.feeds import feed_documents, feed_files, feed_lines, read_table
 
 # --- ingest ------------------------------------------------------------------
 
@@ -49,6 +50,11 @@ def ingest_document_feeds(spark: SparkSession, data_dir: str, brands=None) -> Da
     return ingest.ingest_document_feeds(feed_documents(spark, data_dir), brands)
 
 
+def ingest_feed_folder(spark: SparkSession, folder: str, brands=None) -> DataFrame:
+    """The record table of a folder of raw JSON Lines files."""
+    return ingest.ingest_feed_folder(spark, folder, brands)
+
+
 def ingest_all_feeds(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
     """Line-feed and document records together."""
     return ingest.ingest_all_feeds(feed_lines(spark, data_dir), feed_documents(spark, data_dir), brands)
@@ -79,10 +85,9 @@ def normalize_temporary_closures(spark: SparkSession, data_dir: str) -> DataFram
     return ingest.normalize_temporary_closures(feed_lines(spark, data_dir))
 
 
-def incremental_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_feed_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load batches ingested in order into a commit-logged record table; resumable."""
-    target = work_dir(spark, "incremental_feed_ingest")
-    return incremental.ingest_batches(feed_lines(spark, data_dir), target)
+    return incremental.ingest_batches(feed_lines(spark, data_dir), target or work_dir(spark, "incremental_feed_ingest"))
 
 
 # --- transform ---------------------------------------------------------------
@@ -153,43 +158,43 @@ def mask_address(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- load --------------------------------------------------------------------
 
 
-def load_brand_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_brand_tiers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the public and sensitive tiers; rows written per brand."""
-    paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
+    paths = tiers.TierPaths.under(target or work_dir(spark, "tiers"))
     located, vocab = etl.extract_transform(feed_lines(spark, data_dir))
     return tiers.load_brand_tiers(located, paths, vocab)
 
 
-def brand_locations_end_to_end(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
+def brand_locations_end_to_end(spark: SparkSession, data_dir: str, brands=None, target: str | None = None) -> DataFrame:
     """Extract, transform and publish in one job; returns the location table."""
-    paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
+    paths = tiers.TierPaths.under(target or work_dir(spark, "tiers"))
     return etl.brand_locations_end_to_end(feed_lines(spark, data_dir), paths, brands)
 
 
-def public_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_dataset(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the tiers and return the public tier's rows."""
-    paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
+    paths = tiers.TierPaths.under(target or work_dir(spark, "tiers"))
     etl.publish(feed_lines(spark, data_dir), paths).collect()
     return tiers.public_rows(spark, paths.public)
 
 
-def sensitive_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensitive_dataset(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the tiers and return the sensitive tier's rows."""
-    paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
+    paths = tiers.TierPaths.under(target or work_dir(spark, "tiers"))
     etl.publish(feed_lines(spark, data_dir), paths).collect()
     cols = [c for c in transform.TRANSFORM_COLUMNS if c != "masked"]
     return tiers.read_tier(spark, paths.sensitive).select(*cols[:5], "address", *cols[5:])
 
 
-def rewrite_brand_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rewrite_brand_partitions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish all brands up to a cutoff, rerun one brand, return rows per brand."""
-    paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
+    paths = tiers.TierPaths.under(target or work_dir(spark, "tiers"))
     return etl.rewrite_brand_partitions(feed_lines(spark, data_dir), paths)
 
 
-def read_back_public_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_back_public_tier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish brand by brand, then read all partitions back and count flagged services."""
-    paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
+    paths = tiers.TierPaths.under(target or work_dir(spark, "tiers"))
     lines = feed_lines(spark, data_dir)
     for brand in ingest.BRANDS:
         try:
@@ -199,14 +204,29 @@ def read_back_public_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.read_back_service_flags(spark, paths.public)
 
 
-def masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def masking_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Per brand, house and street values checked, masked and leaked in the public tier."""
-    paths = tiers.TierPaths.under(work_dir(spark, "tiers"))
+    paths = tiers.TierPaths.under(target or work_dir(spark, "tiers"))
     lines = feed_lines(spark, data_dir)
     etl.publish(lines, paths).collect()
     return geo.masking_audit(lines, tiers.read_tier(spark, paths.public))
 
 
+def publish_to_target(spark: SparkSession, data_dir: str, target: str | None = None, runs=etl.MONTHLY_RUNS) -> DataFrame:
+    """Publish in several runs into the same two folders and return what they hold in the end."""
+    paths = tiers.TierPaths.under(target or work_dir(spark, "tiers"))
+    return etl.publish_runs(feed_lines(spark, data_dir), paths, runs)
+
+
+def purge_expired_addresses(spark: SparkSession, data_dir: str, target: str | None = None,
+                            keep_from: str = "2026-09-01T00:00:00Z") -> DataFrame:
+    """Publish the tiers, then remove addresses past their retention from the sensitive one."""
+    paths = tiers.TierPaths.under(target or work_dir(spark, "tiers"))
+    lines = feed_lines(spark, data_dir)
+    etl.publish(lines, paths).collect()
+    return retention.purge_expired_addresses(lines, paths, keep_from)
+
+
 # --- reports -----------------------------------------------------------------
 
 
@@ -359,6 +379,26 @@ def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.geo_grid_density(feed_lines(spark, data_dir))
 
 
+def opening_calendar(spark: SparkSession, data_dir: str, first_day: str = "2026-11-16") -> DataFrame:
+    """Whether and when each current place is open on each day of two weeks."""
+    return calendar.opening_calendar(feed_lines(spark, data_dir), first_day)
+
+
+def partner_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selling partners each brand gained or lost from month to month."""
+    return master.partner_churn_by_month(feed_lines(spark, data_dir))
+
+
+def place_master_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One best record per place, filled from older records where the newest lacks something."""
+    return master.place_master_record(feed_lines(spark, data_dir), feed_documents(spark, data_dir))
+
+
+def place_merge_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of place keys that look like one site under an old and a new key."""
+    return master.place_merge_suggestions(feed_lines(spark, data_dir).unionByName(read_table(spark, data_dir, "migrated_lines")))
+
+
 # --- geography and estimates -------------------------------------------------
 
 
@@ -382,6 +422,11 @@ def coordinate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.coordinate_anomaly_scores(feed_lines(spark, data_dir))
 
 
+def nearest_place_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest place of each other brand for every current place."""
+    return nearest.nearest_place_per_brand(feed_lines(spark, data_dir))
+
+
 def approx_distinct_places_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct places per brand."""
     return approx.distinct_places_by_brand(feed_lines(spark, data_dir))

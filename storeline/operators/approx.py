@@ -21,14 +21,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_places_by_brand(lines: DataFrame) -> DataFrame:
-    recs = records(lines, {"place_id": fx.field(F.col("rec"), "placeId")}, lean=True).where(F.col("place_id").isNotNull())
+    recs = records(lines, {"place_id": fx.field(F.col("rec"), "placeId")}, lean=True, copies=True).where(F.col("place_id").isNotNull())
     return recs.groupBy("brand").agg(
         F.approx_count_distinct("place_id", DISTINCT_RSD).cast("double").alias("places_estimate"))
 
 
 def distinct_postal_by_province(lines: DataFrame) -> DataFrame:
     code = fx.postal_code(F.col("address"))
-    recs = records(lines, {"postal": fx.postal_int(code)}, keep=(), lean=True)
+    recs = records(lines, {"postal": fx.postal_int(code)}, keep=(), lean=True, copies=True)
     recs = recs.withColumn("province", fx.province_of(F.col("postal"))).where(F.col("province").isNotNull())
     return recs.groupBy("province").agg(
         F.approx_count_distinct("postal", DISTINCT_RSD).cast("double").alias("postal_estimate"))

@@ -28,14 +28,9 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
 
 def cross_brand_duplicate_places(lines: DataFrame, radius_m: float = 25.0, box=COUNTRY_BOX) -> DataFrame:
     """Cluster place keys that describe the same site: equal address key, or within ``radius_m``."""
-    rec = F.col("rec")
-    addr, geo = F.col("address"), F.col("geo")
-    street = fx.role_entry(addr, "street")["value"]
-    house = fx.role_entry(addr, "house")["value"]
+    geo = F.col("geo")
     cur = current_places(lines, {
-        "postal": fx.postal_int(fx.postal_code(addr)),
-        "street": F.lower(F.trim(F.regexp_replace(street, r"(?U)\s+", " "))),
-        "house": F.lower(F.regexp_replace(house, r"(?U)^\s+|\s+$", "")),
+        **fx.address_key(F.col("address")),
         "lat": fx.coordinate(fx.lat_entry(geo)["value"]),
         "lon": fx.coordinate(fx.lon_entry(geo)["value"]),
     }).select(F.concat_ws("|", "brand", "place_id").alias("id"), "postal", "street", "house", "lat", "lon").cache()

@@ -7,8 +7,9 @@ and return record-level DataFrames keyed by (feed_file, line_no, element).
 from __future__ import annotations
 
 import logging
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.config import BRANDS
@@ -16,6 +17,7 @@ from storeline.functions import fields as fx
 from storeline.functions.json_text import RECORD
 from storeline.operators.report import observe
 from storeline.sources.brands import clean_brands, warn_missing_brands
+from storeline.sources.folder import folder_lines, report_unread_files
 from storeline.sources.feeds import (
     LINE_KEY,
     RECORD_KEY,
@@ -96,7 +98,7 @@ def extract_brand_feeds(lines: DataFrame, brands=None, check: bool = True) -> Da
     """
     wanted = clean_brands(brands)
     out = records(lines, extracted_columns(), brands=wanted).select(*EXTRACT_COLUMNS)
-    if check and out.isEmpty():
+    if check and records(lines, brands=wanted, lean=True, copies=True).isEmpty():
         raise NoRecordsError(f"no records for brands {wanted}")
 
     def warn_empty(values: dict) -> None:
@@ -121,11 +123,11 @@ def tolerant_ingest(lines: DataFrame, brands=None) -> DataFrame:
                      F.count_if(F.col("status") != RECORD).cast("bigint").alias("bad_lines"))
                 .withColumn("status", F.when(F.col("records") > 0, F.lit("loaded")).otherwise(F.lit("skipped"))))
     per_file = per_file.cache()
-    loaded = per_file.where(F.col("status") == "loaded").limit(1).count()
-    # Skipped files are streamed to the log partition by partition, never gathered at once.
-    for r in per_file.where(F.col("status") == "skipped").select("feed_file").toLocalIterator():
-        log.warning("feed file %s gave no records; skipped", r["feed_file"])
-    if loaded == 0:
+    loaded = F.count_if(F.col("status") == "loaded")
+    totals = per_file.agg(loaded.alias("loaded"), (F.count("*") - loaded).alias("skipped")).first()
+    if totals["skipped"]:
+        log.warning("%d feed files gave no records and were skipped; the result names them", totals["skipped"])
+    if totals["loaded"] == 0:
         raise NoRecordsError(f"every file of brands {wanted} was skipped")
     return per_file
 
@@ -141,13 +143,29 @@ def ingest_document_feeds(documents: DataFrame, brands=None) -> DataFrame:
     wanted = clean_brands(brands)
     docs = documents.where(F.col("feed_file").rlike(r"\.json$"))
     bad = document_status(docs).where(F.col("brand").isin(wanted) & (F.col("status") != RECORD))
-    for r in bad.select("feed_file", "status").collect():
-        log.warning("document %s gave no records (%s)", r["feed_file"], r["status"])
+    for r in bad.groupBy("status").agg(F.count("*").alias("documents"), F.min("feed_file").alias("one")).collect():
+        log.warning("%d documents gave no records (%s), such as %s", r["documents"], r["status"], r["one"])
     raw = document_records(docs, brands=wanted)
     cols = extracted_columns()
     return raw.select("feed_file", "element", "brand", *[e.alias(n) for n, e in cols.items()])
 
 
+def ingest_feed_folder(spark: SparkSession, folder: str, brands=None) -> DataFrame:
+    """Record table of the requested brands' JSON Lines files directly in ``folder``.
+
+    ``line_no`` counts the text lines of a file from 1.  Files that can't be read
+    and brands without files are reported and skipped; with no record at all the
+    job fails.
+    """
+    wanted = clean_brands(brands)
+    try:
+        lines = folder_lines(spark, folder, wanted)
+    except FileNotFoundError as error:
+        raise NoRecordsError(str(error)) from error
+    report_unread_files(spark, folder, wanted)
+    return extract_brand_feeds(lines, wanted)
+
+
 def ingest_all_feeds(lines: DataFrame, documents: DataFrame, brands=None) -> DataFrame:
     """Records of line feeds and document feeds together; document rows have NULL line_no."""
     wanted = clean_brands(brands)
@@ -171,7 +189,7 @@ def union_brands(lines: DataFrame) -> DataFrame:
     field gets NULL.  Values are the field's JSON text, numbers as written.
     """
     # Persisted: the field-name pass and the long output share one parse.
-    typed = raw_typed_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = raw_typed_records(lines).select(*RECORD_KEY, "rec", "vrec").dropDuplicates(list(RECORD_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
     names = (typed.select(F.explode(F.map_keys("rec")).alias("field"))
              .where(F.col("field") != "brand").distinct().collect())
     vocab = sorted(r["field"] for r in names)
@@ -179,8 +197,7 @@ def union_brands(lines: DataFrame) -> DataFrame:
     out = typed.select("feed_file", "line_no", "element", "rec", "vrec", F.explode(fields_col).alias("field"))
     value = F.when(F.schema_of_variant(F.try_element_at(F.col("vrec"), F.col("field"))) == "STRING",
                    F.to_json(F.try_element_at(F.col("vrec"), F.col("field")))).otherwise(F.try_element_at(F.col("rec"), F.col("field")))
-    return dedup(out.select("feed_file", "line_no", "element", "field", value.alias("value")),
-                 ("feed_file", "line_no", "element", "field"))
+    return out.select(*RECORD_KEY, "field", value.alias("value"))
 
 
 def normalize_selling_partners(lines: DataFrame) -> DataFrame:
@@ -193,6 +210,6 @@ def normalize_temporary_closures(lines: DataFrame) -> DataFrame:
 
 __all__ = [
     "BRANDS", "EXTRACT_COLUMNS", "NoRecordsError", "brand_file_scan", "extract_brand_feeds", "extracted_columns",
-    "filter_by_brand", "ingest_all_feeds", "ingest_document_feeds", "json_scan", "normalize_selling_partners",
+    "filter_by_brand", "ingest_all_feeds", "ingest_document_feeds", "ingest_feed_folder", "json_scan", "normalize_selling_partners",
     "normalize_temporary_closures", "quarantine_bad_lines", "select_brands", "tolerant_ingest", "union_brands",
 ]

@@ -23,30 +23,31 @@ from storeline.operators.sequence import sequence_versions
 from storeline.sources.feeds import records
 
 PLACE_KEY = ("brand", "place_id")
-_ORDER = ("version_time", "received_at", "feed_file", "line_no", "element")
+VERSION_ORDER = ("version_time", "received_at", "feed_file", "line_no", "element")
 
 
-def place_records(lines: DataFrame, columns: dict[str, Column] | None = None) -> DataFrame:
-    """De-duplicated records that have a place key, with version_time and the requested columns.
+def place_records(lines: DataFrame, columns: dict[str, Column] | None = None, lean: bool = True, copies: bool = False) -> DataFrame:
+    """Records that have a place key, with version_time and the requested columns.
 
-    Records are parsed lean: place jobs never need to tell an absent field from a JSON null.
+    Most place jobs read the common fields only, so records are parsed lean.  With
+    ``copies`` those of retried lines stay, for jobs whose result they can't change.
     """
     rec = F.col("rec")
     cols = {"place_id": fx.field(rec, "placeId"), "version_time": fx.version_time(fx.field(rec, "lastModified"))}
     cols.update(columns or {})
-    return records(lines, cols, keep=("brand", "received_at"), lean=True).where(F.col("place_id").isNotNull())
+    return records(lines, cols, keep=("brand", "received_at"), lean=lean, copies=copies).where(F.col("place_id").isNotNull())
 
 
 def latest_versions(recs: DataFrame, payload: list[str]) -> DataFrame:
     """One row per place: its latest record's order fields and ``payload`` columns, plus ``versions``."""
-    latest = F.max(F.struct(*[F.col(c) for c in _ORDER], *[F.col(c) for c in payload])).alias("latest")
+    latest = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in payload])).alias("latest")
     agg = recs.groupBy(*PLACE_KEY).agg(latest, F.count(F.lit(1)).alias("versions"))
-    return agg.select(*PLACE_KEY, *[F.col("latest")[c].alias(c) for c in (*_ORDER, *payload)], "versions")
+    return agg.select(*PLACE_KEY, *[F.col("latest")[c].alias(c) for c in (*VERSION_ORDER, *payload)], "versions")
 
 
-def current_places(lines: DataFrame, columns: dict[str, Column]) -> DataFrame:
+def current_places(lines: DataFrame, columns: dict[str, Column], lean: bool = True) -> DataFrame:
     """Latest version of every place key with the requested derived columns."""
-    return latest_versions(place_records(lines, columns), list(columns))
+    return latest_versions(place_records(lines, columns, lean, copies=True), list(columns)).drop("versions")
 
 
 def location_columns() -> dict[str, Column]:
@@ -62,7 +63,8 @@ def location_columns() -> dict[str, Column]:
 
 
 def latest_place_state(lines: DataFrame) -> DataFrame:
-    cur = current_places(lines, location_columns())
+    columns = location_columns()
+    cur = latest_versions(place_records(lines, columns), list(columns))
     return cur.select(
         "brand", "place_id", "version_time",
         F.col("feed_file").alias("source_file"), F.col("line_no").alias("source_line"),
@@ -71,16 +73,16 @@ def latest_place_state(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sequenced(lines: DataFrame, columns: dict[str, Column], carry: list[str]) -> DataFrame:
+def sequenced(lines: DataFrame, columns: dict[str, Column], carry: list[str]) -> DataFrame:
     """Versioned records of every place in version order, with neighbour values (skew-safe)."""
     recs = place_records(lines, columns).where(F.col("version_time").isNotNull())
-    recs = recs.select(*PLACE_KEY, *_ORDER, *columns)
-    return sequence_versions(recs, list(PLACE_KEY), list(_ORDER), carry)
+    recs = recs.select(*PLACE_KEY, *VERSION_ORDER, *columns)
+    return sequence_versions(recs, list(PLACE_KEY), list(VERSION_ORDER), carry)
 
 
 def place_version_history(lines: DataFrame) -> DataFrame:
     """Every versioned record of a place, in version order, with its validity interval."""
-    seq = _sequenced(lines, {}, [])
+    seq = sequenced(lines, {}, [])
     return seq.select(
         *PLACE_KEY, "seq", "feed_file", "line_no", "element",
         F.col("version_time").alias("valid_from"),
@@ -92,7 +94,7 @@ def place_version_history(lines: DataFrame) -> DataFrame:
 def place_change_events(lines: DataFrame) -> DataFrame:
     """Services and partners each place gained or lost between consecutive versions."""
     rec = F.col("rec")
-    seq = _sequenced(lines, {
+    seq = sequenced(lines, {
         "services": fx.service_keys(fx.handover_services(rec)),
         "partners": fx.partner_set(fx.selling_partners(rec, lean=True)),
     }, ["services", "partners"]).where(F.col("seq") > 1)
@@ -112,7 +114,7 @@ def place_moves(lines: DataFrame) -> DataFrame:
     from storeline.operators.geo import haversine_m
 
     cols = location_columns()
-    seq = _sequenced(lines, {k: cols[k] for k in ("postal_code", "lat", "lon")}, ["postal_code", "lat", "lon"])
+    seq = sequenced(lines, {k: cols[k] for k in ("postal_code", "lat", "lon")}, ["postal_code", "lat", "lon"])
     seq = seq.where(F.col("seq") > 1).select(
         *PLACE_KEY, "seq", "version_time",
         F.col("prev_postal_code").alias("old_postal"), F.col("postal_code").alias("new_postal"),
@@ -187,6 +189,13 @@ def intervals_of(df: DataFrame) -> DataFrame:
                      F.when(valid, F.datediff("till_date", "from_date") + 1).cast("int").alias("days"))
 
 
+def closure_covers(closure: Column, day: Column) -> Column:
+    """Whether a closure is a valid interval that holds the day."""
+    first = fx.date_text(closure["from"])
+    last = F.when(closure["till"].isNull(), first).otherwise(fx.date_text(closure["till"]))
+    return F.coalesce((first <= day) & (last >= day), F.lit(False))
+
+
 def closed_locations_by_day(lines: DataFrame) -> DataFrame:
     iv = closure_intervals(lines).where("valid")
     days = iv.select("brand", "place_id", F.explode(F.sequence("from_date", "till_date")).alias("day")).distinct()
@@ -201,13 +210,8 @@ def open_status_on_date(lines: DataFrame, day: dt.date | str = "2026-11-15") ->
         "province": fx.province(fx.postal_code(F.col("address"))),
     })
 
-    def covers(c: Column) -> Column:
-        f = fx.date_text(c["from"])
-        t = F.when(c["till"].isNull(), f).otherwise(fx.date_text(c["till"]))
-        return F.coalesce(f.isNotNull() & t.isNotNull() & (t >= f) & (f <= d) & (t >= d), F.lit(False))
-
     return cur.select("brand", "place_id", "province",
-                      F.coalesce(F.exists("closures", covers), F.lit(False)).alias("closed"))
+                      F.coalesce(F.exists("closures", lambda c: closure_covers(c, d)), F.lit(False)).alias("closed"))
 
 
 # --- province and postal views -----------------------------------------------

@@ -114,11 +114,10 @@ def masked_field_names(located: DataFrame) -> list[str]:
 
 def services_present_flag(lines: DataFrame, brands=None) -> DataFrame:
     """Per record, the table-wide flag telling whether any record names a service."""
-    recs = records(lines, {"keys": fx.service_keys(fx.handover_services(F.col("rec")))}, brands=brands, keep=(),
-                   lean=True)
-    # One early-exit probe decides the constant; no per-row test is involved.
-    present = not recs.where(F.size("keys") > 0).isEmpty()
-    return recs.select(*RECORD_KEY, F.lit(1 if present else 0).alias("has_handover_services"))
+    keys = {"keys": fx.service_keys(fx.handover_services(F.col("rec")))}
+    # A probe that ends at the first service decides the constant; copies needn't be removed for it.
+    present = not records(lines, keys, brands=brands, keep=(), lean=True, copies=True).where(F.size("keys") > 0).isEmpty()
+    return records(lines, brands=brands, keep=(), lean=True).select(*RECORD_KEY, F.lit(1 if present else 0).alias("has_handover_services"))
 
 
 def one_hot_services(lines: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def clean_brands(brands: str | Iterable[str] | None = None, allowed: Iterable[st
             raise BrandArgumentError("every brand must be a string")
     cleaned: list[str] = []
     for item in items:
-        name = item.strip().strip("'\"").strip().lower()
+        name = item.strip().strip("'\"").lower()
         if name and name not in cleaned:
             cleaned.append(name)
     if not cleaned:

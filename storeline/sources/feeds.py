@@ -127,18 +127,19 @@ def with_objects(recs: DataFrame) -> DataFrame:
 
 def records(lines: DataFrame, columns: dict[str, Column] | None = None,
             brands: Iterable[str] | None = None, branded_only: bool = True,
-            keep: Iterable[str] = ("brand",), lean: bool = False) -> DataFrame:
+            keep: Iterable[str] = ("brand",), lean: bool = False, copies: bool = False) -> DataFrame:
     """De-duplicated records with the requested derived columns.
 
     ``columns`` maps output names to expressions over ``rec`` (and the line
     columns); they are computed before copies are removed so the shuffle only
     carries them.  ``lean`` parses only the common fields (see
-    :func:`raw_records`); use it when absent and JSON null mean the same.
+    :func:`raw_records`); use it when absent and JSON null mean the same.  With
+    ``copies`` the records of retried lines stay, which saves a shuffle.
     """
     raw = raw_records(lines, brands=brands, branded_only=branded_only, lean=lean)
     cols = [F.col(c) for c in RECORD_KEY] + [F.col(c) for c in keep]
     cols += [expr.alias(name) for name, expr in (columns or {}).items()]
-    return dedup(raw.select(*cols), RECORD_KEY)
+    return raw.select(*cols) if copies else dedup(raw.select(*cols), RECORD_KEY)
 
 
 def document_records(documents: DataFrame, brands: Iterable[str] | None = None) -> DataFrame:
