@@ -2,9 +2,10 @@
 
 One model is counted on toxic texts, the other on ordinary ones.  Both
 back off from bigrams to how many different words precede a word in their
-class, and from there to the same count over both classes, so an expression
-rare in one class isn't taken as evidence by itself.  A text's score compares
-its two log-likelihoods per word.
+class, from there to the same count for all words with its stem, and then to the
+count over both classes.  So an expression rare in one class isn't taken as
+evidence by itself, and a form not seen before counts as the forms that share its
+stem.  A text's score compares its two log-likelihoods per word.
 """
 
 from __future__ import annotations
@@ -21,23 +22,26 @@ from pyspark.sql import functions as F
 from storeline.llm.words import bounded_sample, in_slices, share, words_of
 
 DISCOUNT = 0.75
+STEM = 5  # letters at a word's beginning that stand for its stem
 STRONG = (2.5, 3.5)  # log-likelihood ratios from which a word counts as a toxic expression
 TOXIC_TEXTS, ORDINARY_TEXTS = 3_000, 9_000  # that are learnt from at most; rare ordinary words need more text
 
 
 class Model(NamedTuple):
-    """Log-ratio tables: by word, by context, and for each kept bigram; a word outside the vocabulary has the last number."""
+    """Probabilities by word, by context, and for each kept bigram; what is outside the vocabulary has the last number."""
 
     words: pa.Array
-    lower: np.ndarray  # [class, word] probability without context
+    lower: np.ndarray  # [class, word] probability without context; for words outside the vocabulary, times that of the stem
+    stems: pa.Array
+    stem: np.ndarray  # [class, stem] probability
     weight: np.ndarray  # [class, context] of the lower order
     pairs: np.ndarray  # sorted context * len + word
     extra: np.ndarray  # [class, pair] discounted share
     calibration: np.ndarray
 
 
-def _counts(labelled: DataFrame, text: str, label: str) -> tuple[pa.Table, pa.Table]:
-    """Word and bigram counts by class; those seen once in all are left to the backoff."""
+def _counts(labelled: DataFrame, text: str, label: str) -> tuple[pa.Table, pa.Table, pa.Table]:
+    """Word, stem and bigram counts by class; those seen once in all are left to the backoff."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: w != "")
     pairs = (labelled.select(F.col(label).cast("int").alias("toxic"), words.alias("words"))
              .select("toxic", F.inline(F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("before"),
@@ -48,21 +52,31 @@ def _counts(labelled: DataFrame, text: str, label: str) -> tuple[pa.Table, pa.Ta
                                         F.count_if(F.col("toxic") > 0).alias("toxic_before"),
                                         F.count_if(F.col("plain") > 0).alias("plain_before"))
               .where("toxic + plain > 1").toArrow())
+    stem = (pairs.groupBy(F.left("word", F.lit(STEM)).alias("stem"))
+            .agg(F.count_if(F.col("toxic") > 0).alias("toxic_before"), F.count_if(F.col("plain") > 0).alias("plain_before"))
+            .where("toxic_before + plain_before > 1").toArrow())
     double = pairs.where("toxic + plain > 1 and before != ''").toArrow()
     pairs.unpersist()
-    return single, double
+    return single, stem, double
 
 
-def _tables(single: pa.Table, double: pa.Table) -> Model:
+def _lower(before: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+    """Discounted shares of ``before`` in each class, and what that frees by ``backoff``; the last entry is for the unknown."""
+    own = np.maximum(np.c_[before, [0, 0]] - DISCOUNT, 0) / (before.sum(1, keepdims=True) + 1)
+    return own + (1 - own.sum(1, keepdims=True)) * backoff
+
+
+def _tables(single: pa.Table, stem: pa.Table, double: pa.Table) -> Model:
     words, number = single.column("word").combine_chunks(), single.num_rows
     column = lambda table, *names: np.array([table.column(n).to_numpy() for n in names], float)
     before = column(single, "toxic_before", "plain_before")
     seen = column(single, "toxic", "plain")
-    pooled = np.append(before.sum(0), 1.0)
-    pooled /= pooled.sum()
-    total = before.sum(1, keepdims=True) + 1
-    own = np.maximum(np.c_[before, [0, 0]] - DISCOUNT, 0) / total
-    lower = own + (1 - own.sum(1, keepdims=True)) * pooled
+    stems, by_stem = stem.column("stem").combine_chunks(), column(stem, "toxic_before", "plain_before")
+    pooled = np.append(by_stem.sum(0), 1.0)
+    of_stem = _lower(by_stem, pooled / pooled.sum())
+    # The share of a word among those with its stem is the same in both classes.
+    at = pc.fill_null(pc.index_in(pc.utf8_slice_codeunits(words, 0, STEM), value_set=stems), len(stems)).to_numpy()
+    lower = _lower(before, np.c_[of_stem[:, at] * before.sum(0) / np.maximum(pooled[at], 1), [1, 1]])
     index = lambda name: pc.fill_null(pc.index_in(double.column(name), value_set=words), number).to_numpy().astype(np.int64)
     context, word = index("before"), index("word")
     known = (context < number) & (word < number)
@@ -71,7 +85,7 @@ def _tables(single: pa.Table, double: pa.Table) -> Model:
     used = np.array([np.bincount(context, row, number + 1) for row in extra])
     pairs = context * (number + 1) + word
     order = np.argsort(pairs)
-    return Model(words, lower, np.maximum(1 - used, 1e-6), pairs[order], extra[:, order], np.zeros(0))
+    return Model(words, lower, stems, of_stem, np.maximum(1 - used, 1e-6), pairs[order], extra[:, order], np.zeros(0))
 
 
 def ratios(model: Model, texts: pa.Array) -> np.ndarray:
@@ -85,6 +99,9 @@ def ratios(model: Model, texts: pa.Array) -> np.ndarray:
     before = np.append(number, word[:-1])
     before[np.flatnonzero(np.diff(row, prepend=-1))] = number
     chance = model.weight[:, before] * model.lower[:, word]
+    new = np.flatnonzero(word == number)
+    stem = pc.index_in(pc.utf8_slice_codeunits(words.take(pa.array(new)), 0, STEM), value_set=model.stems)
+    chance[:, new] *= model.stem[:, pc.fill_null(stem, len(model.stems)).to_numpy(zero_copy_only=False)]
     if len(model.pairs):
         at = np.minimum(np.searchsorted(model.pairs, before * (number + 1) + word), len(model.pairs) - 1)
         chance += np.where(model.pairs[at] == before * (number + 1) + word, model.extra[:, at], 0)
