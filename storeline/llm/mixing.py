@@ -95,7 +95,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), key: str =
     spark = documents.sparkSession
     ensure_checkpoints(spark)
     sized = documents.select(key, F.col(source).alias("source"),
-                             F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+                             F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                             F.monotonically_increasing_id().alias("row")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["words"] for r in totals]
@@ -108,7 +109,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), key: str =
     known = spark.createDataFrame([(i, r["source"], sizes[i], target[i]) for i, r in enumerate(totals)],
                                   f"number int, source {sized.schema['source'].dataType.simpleString()}, source_size long, target double")
     runs = max(16, sum(r["rows"] for r in totals) // RUN_ROWS)
-    numbered = (sized.join(known, sized.source.eqNullSafe(known.source)).select(key, "size", "number", "source_size", "target")
+    numbered = (sized.join(known, sized.source.eqNullSafe(known.source)).select(key, "row", "size", "number", "source_size", "target")
                 .withColumn("run", F.pmod(F.xxhash64(key), F.lit(runs))))
     placed = running_sum(numbered, "number", ["run"], key, "size", "start").drop("run")
 
@@ -126,8 +127,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), key: str =
     part = F.when(F.col("slot").isNotNull(), F.struct("shard", "slot", "turn", "first", "words"))
     # The slots come from a short table but grow with the corpus; the hint keeps Spark from broadcasting them.
     return (pieces.join(taken.hint("merge"), ["number", "block"], "left")
-            .groupBy(key, "number", "start", "size", "source_size", "target")
-            .agg(F.sort_array(F.collect_list(part)).alias("parts")).drop("number", "start"))
+            .groupBy("row", key, "size", "source_size", "target")
+            .agg(F.sort_array(F.collect_list(part)).alias("parts")).drop("row"))
 
 
 def mixed_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", length: str | None = "n_chars", **how) -> DataFrame:

@@ -50,8 +50,8 @@ def balanced_shards(documents: DataFrame, links: DataFrame, shards: int = 8, rou
     """Put ``documents`` (``id``) into shards whose counts differ by one at most, keeping groups together.
 
     ``links`` has ``id`` and ``group``: rows of a group are neighbours; a document may
-    be in several.  Ids must not be null; repeated ids get places of their own.
-    Returns ``id``, ``shard`` and ``slot``, gapless from 0 within the shard.  A group
+    be in several.  Rows with a null or repeated id get places of their own.
+    Returns the columns of ``documents`` with ``shard`` and ``slot``, gapless from 0 within the shard.  A group
     larger than a shard, or one at a shard's edge, is split.
     """
     ensure_checkpoints(documents.sparkSession)
@@ -72,14 +72,14 @@ def balanced_shards(documents: DataFrame, links: DataFrame, shards: int = 8, rou
     sizes = links.groupBy("group").agg(F.count("*").alias("n"))
     home = links.join(sizes, "group").groupBy("id").agg(F.max(F.struct("n", "group")).alias("home"))
     part = lambda n, *by: F.floor(_unit(*by) * n).cast("int")
-    lined = (documents.select("id").join(placed, "id", "left").join(home, "id", "left")
+    lined = (documents.select("id", F.struct(*documents.columns).alias("row")).join(placed, "id", "left").join(home, "id", "left")
              .withColumn("run", part(runs, F.coalesce("home.group", F.col("id").cast("string"))))
              .withColumn("rest", F.when(F.col("home.n") > RUN_ROWS, 1 + part(F.ceil(F.col("home.n") / RUN_ROWS), "id", F.lit("rest"))).otherwise(0))
-             .select("id", F.coalesce("shard", free).alias("label"), "run", "rest", F.coalesce("home.group", F.lit("")).alias("group"), F.lit(1).alias("one"), F.lit(0).alias("all"))
+             .select("id", "row", F.coalesce("shard", free).alias("label"), "run", "rest", F.coalesce("home.group", F.lit("")).alias("group"), F.lit(1).alias("one"), F.lit(0).alias("all"))
              .withColumn("place", F.struct("group", "id")).checkpoint())
     line = running_sum(lined, "all", ["label", "run", "rest"], "place", "one", "at")
     shard = F.expr(f"(at * {shards}) div {total or 1}")
-    return (line.select("id", shard.cast("int").alias("shard"), "at")
+    return (line.select("row.*", shard.cast("int").alias("shard"), "at")
             .withColumn("slot", F.col("at") - F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")).drop("at"))
 
 
@@ -95,5 +95,5 @@ def document_shards(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFr
         F.crc32(text.cast("binary")).alias("text_crc32"), F.md5(F.col("text").cast("binary")).alias("group")).checkpoint()
     repeated = documents.where("group is not null").groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
     links = documents.join(repeated, "group").select("id", "group").checkpoint()
-    return documents.join(balanced_shards(documents, links, shards), "id").select(
+    return balanced_shards(documents.drop("group"), links, shards).select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

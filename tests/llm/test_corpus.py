@@ -64,6 +64,7 @@ def test_mix_meets_its_targets_and_repeats_no_text_too_often(spark, odd_document
     stretches = mixing.mixed_texts(odd_documents)
     assert stretches.columns == odd_documents.columns and all(r.text in texts[r.doc_id] for r in stretches.collect())
     assert mixing.mix(docs.limit(0)).count() == 0
+    assert mixing.mix(docs.union(docs)).count() == 1200
 
 
 def test_targets_stop_at_three_times_the_size():
@@ -89,3 +90,11 @@ def test_shards_are_even_and_keep_groups(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(len(s) > 1 for s in home.values()) <= 7
     assert sharding.balanced_shards(documents.limit(0), links.limit(0)).count() == 0
+
+
+def test_repeated_and_null_ids_keep_their_rows(spark, tmp_path):
+    rows = [(i % 40 if i % 9 else None, f"text {i % 20}" if i % 5 else None) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = sharding.document_shards(spark, str(tmp_path)).collect()
+    assert len(found) == 200 and len({(r.shard, r.slot) for r in found}) == 200
+    assert sorted(r["size"] for r in found) == sorted(len(t or "") + 1 for _, t in rows)
