@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.operators import approx, calendar, geo, ingest, master, nearest, places, reports, transform
-from storeline.plans import etl, incremental, retention, tiers
+from storeline.plans import commitlog, etl, incremental, place_state, retention, tiers
 from storeline.session import work_dir
 from storeline.sources.feeds import feed_documents, feed_files, feed_lines, read_table
 
@@ -60,9 +60,14 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str, brands=None) -> DataFra
     return ingest.ingest_all_feeds(feed_lines(spark, data_dir), feed_documents(spark, data_dir), brands)
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that gives no record, with the reason."""
-    return ingest.quarantine_bad_lines(feed_lines(spark, data_dir))
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the quarantine table, every line that gives no record with the reason, and return it.
+
+    A later run with the same target takes the place of the earlier one.
+    """
+    root = f"{target or work_dir(spark, 'quarantine')}/bad_lines"
+    commitlog.write_part(ingest.quarantine_bad_lines(feed_lines(spark, data_dir)), root, "all")
+    return commitlog.read_table(spark, root).drop("part")
 
 
 def filter_by_brand(spark: SparkSession, data_dir: str, brand: str = "spar") -> DataFrame:
@@ -304,9 +309,9 @@ def daily_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- places ------------------------------------------------------------------
 
 
-def latest_place_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's latest version with its source and location fields."""
-    return places.latest_place_state(feed_lines(spark, data_dir))
+def latest_place_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each place's latest version with its source and location fields; new load batches are merged into the target's table."""
+    return place_state.merge_place_state(feed_lines(spark, data_dir), target or work_dir(spark, "place_state"))
 
 
 def place_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Geographic operators over current locations: duplicates, clusters, provinces, anomalies.
 
-Spatial neighbours are found with a grid join: every point is bucketed into a
-cell at least as wide as the search radius and joined with the points of its
-own and the eight surrounding cells, so the work grows with the number of
-truly nearby pairs rather than with all pairs.
+Sites within a radius are linked through a grid whose cells are so small that all
+points of a cell are close: they form a star around the least id.  Only points of
+different cells nearby are compared, and each pair of cells gives one link at most.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def cross_brand_duplicate_places(lines: DataFrame, radius_m: float = 25.0, box=C
     located = cur.where(fx.in_box(F.col("lat"), F.col("lon"), box))
     reps = located.groupBy("lat", "lon").agg(F.min("id").alias("rep"))
     same_edges = located.join(reps, ["lat", "lon"]).select(F.col("id").alias("src"), F.col("rep").alias("dst"))
-    near_edges = _near_pairs(reps.select(F.col("rep").alias("id"), "lat", "lon"), radius_m)
+    near_edges = _near_pairs(reps.select(F.col("rep").alias("id"), "lat", "lon"), radius_m, box)
 
     edges = addr_edges.unionByName(same_edges).unionByName(near_edges)
     comp = (cur.select("id").join(component_labels(edges), "id", "left")
@@ -57,22 +58,22 @@ def cross_brand_duplicate_places(lines: DataFrame, radius_m: float = 25.0, box=C
         F.col("label").alias("cluster_id"), "size")
 
 
-def _near_pairs(points: DataFrame, radius_m: float) -> DataFrame:
-    """Pairs of distinct points (``id``, ``lat``, ``lon``) within ``radius_m``, via a 3x3 grid join."""
-    # Cell side in degrees: wide enough in both axes anywhere in the country's latitudes.
-    cell = radius_m / 111_000.0 / 0.6
-    cells = points.select("id", "lat", "lon",
-                          F.floor(F.col("lat") / cell).cast("long").alias("ci"),
-                          F.floor(F.col("lon") / cell).cast("long").alias("cj"))
-    shifts = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"))
-                       for di in (-1, 0, 1) for dj in (-1, 0, 1)])
-    probes = cells.select(F.col("id").alias("id2"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
-                          F.inline(shifts), "ci", "cj")
-    probes = probes.select("id2", "lat2", "lon2", (F.col("ci") + F.col("di")).alias("ci"),
-                           (F.col("cj") + F.col("dj")).alias("cj"))
-    pairs = cells.join(probes, ["ci", "cj"]).where(F.col("id") < F.col("id2"))
-    pairs = pairs.where(haversine_m(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2")) <= radius_m)
-    return pairs.select(F.col("id").alias("src"), F.col("id2").alias("dst"))
+def _near_pairs(points: DataFrame, radius_m: float, box: tuple[float, float, float, float]) -> DataFrame:
+    """Links that connect the distinct points (``id``, ``lat``, ``lon``) of ``box`` as those within ``radius_m`` do."""
+    degree_m = math.radians(EARTH_RADIUS_M)
+    narrow, wide = sorted(math.cos(math.radians(lat)) for lat in box[:2])  # of a degree of longitude, within the box
+    side = 0.7 * radius_m / degree_m  # the diagonal of a cell is just under the radius
+    reach_lat, reach_lon = 2, math.ceil(wide / narrow / 0.7)
+    cells = points.select("id", "lat", "lon", F.floor(F.col("lat") / side).alias("ci"), F.floor(F.col("lon") * wide / side).alias("cj"))
+    hubs = cells.groupBy("ci", "cj").agg(F.min("id").alias("hub"))
+    cells = cells.join(hubs, ["ci", "cj"])
+    ahead = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di in range(reach_lat + 1)
+                      for dj in range(-reach_lon, reach_lon + 1) if (di, dj) > (0, 0)])
+    probes = (cells.select(F.col("hub").alias("hub2"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "ci", "cj", F.inline(ahead))
+              .select("hub2", "lat2", "lon2", (F.col("ci") + F.col("di")).alias("ci"), (F.col("cj") + F.col("dj")).alias("cj")))
+    close = haversine_m(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2")) <= radius_m
+    across = cells.join(probes, ["ci", "cj"]).where(close).select(F.col("hub").alias("src"), F.col("hub2").alias("dst")).distinct()
+    return cells.select(F.col("id").alias("src"), F.col("hub").alias("dst")).unionByName(across)
 
 
 # --- clustering --------------------------------------------------------------
@@ -93,8 +94,6 @@ def location_density_clusters(lines: DataFrame, k: int = 24, seed: int = 7, max_
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    import math
-
     kx = 111.32 * math.cos(math.radians(50.5))
     pts = _current_points(lines).select(
         "brand", "place_id", "lat", "lon",

@@ -39,9 +39,13 @@ def place_records(lines: DataFrame, columns: dict[str, Column] | None = None, le
 
 
 def latest_versions(recs: DataFrame, payload: list[str]) -> DataFrame:
-    """One row per place: its latest record's order fields and ``payload`` columns, plus ``versions``."""
+    """One row per place: its latest record's order fields and ``payload`` columns, plus ``versions``.
+
+    ``recs`` may hold rows that this function gave before; their ``versions`` add up.
+    """
+    versions = F.sum("versions") if "versions" in recs.columns else F.count(F.lit(1))
     latest = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in payload])).alias("latest")
-    agg = recs.groupBy(*PLACE_KEY).agg(latest, F.count(F.lit(1)).alias("versions"))
+    agg = recs.groupBy(*PLACE_KEY).agg(latest, versions.alias("versions"))
     return agg.select(*PLACE_KEY, *[F.col("latest")[c].alias(c) for c in (*VERSION_ORDER, *payload)], "versions")
 
 
@@ -62,10 +66,9 @@ def location_columns() -> dict[str, Column]:
     }
 
 
-def latest_place_state(lines: DataFrame) -> DataFrame:
-    columns = location_columns()
-    cur = latest_versions(place_records(lines, columns), list(columns))
-    return cur.select(
+def state_columns(latest: DataFrame) -> DataFrame:
+    """The columns of the current-state table, from latest versions with location columns."""
+    return latest.select(
         "brand", "place_id", "version_time",
         F.col("feed_file").alias("source_file"), F.col("line_no").alias("source_line"),
         F.col("element").alias("source_element"),

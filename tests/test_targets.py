@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storeline import jobs
 from storeline.operators.ingest import NoRecordsError
-from storeline.plans import retention, tiers
+from storeline.plans import place_state, retention, tiers
 from storeline.sources.feeds import feed_lines
 from storeline.sources.folder import folder_lines
 
@@ -67,3 +67,20 @@ def test_folder_lines_are_numbered_across_blocks(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     with pytest.raises(NoRecordsError):
         jobs.ingest_feed_folder(spark, folder, "spar")
+
+
+def test_place_state_merges_new_batches_only(spark, data_dir):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = feed_lines(spark, data_dir)
+    place_state.merge_place_state(lines.where("load_batch % 3 != 0"), target)
+    merged = text_rows(place_state.merge_place_state(lines, target))
+    assert merged == text_rows(jobs.latest_place_state(spark, data_dir))
+    snapshots = os.listdir(f"{target}/places/data")
+    assert text_rows(jobs.latest_place_state(spark, data_dir, target)) == merged
+    assert os.listdir(f"{target}/places/data") == snapshots and len(snapshots) == 2
+
+
+def test_quarantine_runs_take_each_others_place(spark, data_dir):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = text_rows(jobs.quarantine_bad_lines(spark, data_dir, target))
+    assert first and text_rows(jobs.quarantine_bad_lines(spark, data_dir, target)) == first
