@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,24 +24,23 @@ from storeline.llm.toxicity import fold
 from storeline.llm.words import bounded_sample, in_slices, joined_bytes, words_of
 
 TRAINING_TEXTS = 8_000
-LONGEST_PIECE = 6
-IDENTIFIED_BYTES = 4 << 20  # of text at a time; the larger, the fewer words are scored twice
+IDENTIFIED_BYTES = 4 << 20  # of text at a time
+KEPT_NUMBERS = 4 << 20  # likelihoods that a task keeps for words that come again
 RUN = 24  # letters that are cut together; longer words are taken in runs
-SCALE = 4096.0  # for each byte, so that products stay within a double; it cancels between languages
 PRIME = np.uint64(1099511628211)
 
 
 class Model(NamedTuple):
     languages: list[str]
-    pieces: list[tuple[np.ndarray, np.ndarray]]  # by length: sorted hashes, [piece, language] scaled probabilities
+    pieces: list[tuple[np.ndarray, np.ndarray]]  # by length: sorted hashes, [piece, language] probabilities
 
 
 def hashes(data: np.ndarray) -> Iterator[np.ndarray]:
-    """For lengths 1, 2, ...: a hash of the bytes of that length that start at each position."""
+    """For lengths 1, 2, ... up to that of ``data``: a hash of the bytes of that length that start at each position."""
     data = data.astype(np.uint64) + np.uint64(1)
     total = np.zeros(len(data), np.uint64)
-    for length in range(LONGEST_PIECE):
-        total = total[: max(len(data) - length, 0)] * PRIME + data[length:]
+    for length in range(len(data)):
+        total = total[: len(data) - length] * PRIME + data[length:]
         yield total
 
 
@@ -56,28 +56,54 @@ def letter_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def likelihoods(model: Model, words: pa.Array) -> np.ndarray:
-    """Log-likelihood of each word in each language, summed over all segmentations into known pieces."""
+    """Log-likelihood of each word in each language, summed over all segmentations into known pieces.
+
+    Sums are kept as logarithms: a long word of rare pieces is too unlikely for a double.
+    """
     data, starts = joined_bytes(words)
-    n, languages = len(words), len(model.languages)
-    chance = []
-    for (known, table), found in zip(model.pieces, hashes(data)):
-        at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-        chance.append(np.where(known[at] == found, at, len(known)))
-    tables = [np.r_[table, np.zeros((1, languages))] for _, table in model.pieces]
     lengths = np.diff(starts)
-    order = np.argsort(-lengths, kind="stable")
-    first, left = starts[:-1][order], lengths[order]
-    base = first + order  # each word has one more place than bytes, for the empty beginning
-    forward = np.zeros((len(data) + n, languages))
-    forward[base] = 1
-    for end in range(1, int(lengths.max(initial=0)) + 1):
-        live = int(np.searchsorted(-left, -end, side="right"))  # words of at least this length come first
-        for length in range(1, min(end, len(tables)) + 1):
-            piece = chance[length - 1][first[:live] + end - length]
-            forward[base[:live] + end] += forward[base[:live] + end - length] * tables[length - 1][piece]
-    total = np.empty((n, languages))
-    total[order] = np.log(forward[base + left])
-    return total
+    word = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(data)) - starts[word]
+    left = lengths[word] - place
+    longest = int(lengths.max(initial=0))
+    found = []  # by length: for each piece in a word where it begins, its row, and where those with each end begin
+    for length, ((known, table), hashed) in enumerate(zip(model.pieces[:longest], hashes(data)), 1):
+        inside = np.flatnonzero(left[: len(hashed)] >= length)
+        at = np.searchsorted(known, hashed[inside])
+        same = (at < len(known)) & (np.append(known, PRIME)[at] == hashed[inside])
+        begin, piece = inside[same], at[same]
+        order = np.argsort(place[begin], kind="stable")
+        begin = begin[order]
+        cuts = np.searchsorted(place[begin] + length, np.arange(longest + 2))
+        found.append((begin + word[begin], piece[order], cuts, np.log(table)))
+    # Each word has one more place than bytes, for the empty beginning.
+    forward = np.full((len(data) + len(words), len(model.languages)), -np.inf)
+    forward[starts[:-1] + np.arange(len(words))] = 0
+    for end in range(1, longest + 1):
+        for length, (begin, piece, cuts, table) in enumerate(found[:end], 1):
+            if cuts[end] < cuts[end + 1]:
+                here = begin[cuts[end]: cuts[end + 1]]
+                whole = forward[here] + table[piece[cuts[end]: cuts[end + 1]]]
+                forward[here + length] = np.logaddexp(forward[here + length], whole)
+    return forward[starts[1:] + np.arange(len(words))]
+
+
+class _Scores:
+    """Likelihoods of words, kept for those that come again."""
+
+    def __init__(self, model: Model):
+        self.model = model
+        self.words, self.table = None, np.empty((0, len(model.languages)))
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The likelihoods of ``words``, which must not repeat."""
+        if self.words is None or self.table.size > KEPT_NUMBERS:
+            self.words, self.table = words, likelihoods(self.model, words)
+            return self.table
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
+        self.words = pa.concat_arrays([self.words, new])
+        self.table = np.concatenate([self.table, likelihoods(self.model, new)])
+        return self.table[pc.index_in(words, value_set=self.words).to_numpy(zero_copy_only=False)]
 
 
 def fit(learning: DataFrame, content: bytes, text: str = "text", language: str = "lang", key: str = "doc_id",
@@ -113,17 +139,17 @@ def fit(learning: DataFrame, content: bytes, text: str = "text", language: str =
     table = np.zeros((len(_ranks(content)), len(languages)))
     np.add.at(table, (counted.column("piece").to_numpy(), [languages.index(x) for x in counted.column("language").to_pylist()]),
               counted.column("n").to_numpy())
-    by_length: list[dict[int, int]] = [{} for _ in range(LONGEST_PIECE)]
+    by_length: list[dict[int, int]] = [{} for _ in range(max(map(len, _ranks(content))))]
     for token, rank in _ranks(content).items():
-        if len(token) == 1 or len(token) <= LONGEST_PIECE and table[rank].any():
+        if len(token) == 1 or table[rank].any():
             *_, found = (h[0] for _, h in zip(token, hashes(np.frombuffer(token, np.uint8))))
             by_length[len(token) - 1][int(found)] = rank
     kept = [rank for found in by_length for rank in found.values()]
     table = (table + 0.1) / (table[kept] + 0.1).sum(0)
     pieces = []
-    for length, found in enumerate(by_length, 1):
-        known = np.array(sorted(found) or [0], np.uint64)
-        pieces.append((known, table[[found[int(h)] for h in known]] * SCALE**length if found else np.zeros((1, len(languages)))))
+    for found in by_length:
+        known = np.array(sorted(found), np.uint64)
+        pieces.append((known, table[[found[int(h)] for h in known]]))
     return Model(languages, pieces)
 
 
@@ -135,13 +161,13 @@ def identifier(spark: SparkSession, model: Model):
     """
     shared = spark.sparkContext.broadcast(model)
 
-    def one(part: pa.Array) -> pa.Array:
-        model = shared.value
+    def one(scores: _Scores, part: pa.Array) -> pa.Array:
+        model = scores.model
         words, row = letter_runs(part)
         names, score = np.full(len(part), len(model.languages)), np.zeros(len(part))
         if len(words) and model.languages:
             coded = words.dictionary_encode()
-            word = likelihoods(model, coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
+            word = scores.of(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
             text = np.array([np.bincount(row, x, len(part)) for x in word.T]).T
             seen = np.bincount(row, minlength=len(part)) > 0
             posterior = np.exp(text - text.max(1, keepdims=True))
@@ -152,8 +178,9 @@ def identifier(spark: SparkSession, model: Model):
 
     @F.arrow_udf("lang string, score double")
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scores = _Scores(shared.value)
         for batch in texts:
-            yield in_slices(one, batch, IDENTIFIED_BYTES)
+            yield in_slices(partial(one, scores), batch, IDENTIFIED_BYTES)
 
     return identify
 

@@ -1,6 +1,9 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from storeline.llm import byte_bpe, language_id, quality, toxicity
 
 WORDS = ["river", "stone", "window", "green", "letter", "garden", "paper", "winter", "bread", "morning", "table", "cloud"]
@@ -55,9 +58,6 @@ def test_languages(spark, odd_documents, tokenizers):
 
 
 def test_likelihood_sums_over_all_segmentations():
-    import numpy as np
-    import pyarrow as pa
-
     pieces = {b"a": 0.2, b"b": 0.3, b"ab": 0.5}
     tables = []
     for length in (1, 2):
@@ -65,3 +65,13 @@ def test_likelihood_sums_over_all_segmentations():
         tables.append((np.array(sorted(own), np.uint64), np.array([[own[h]] for h in sorted(own)])))
     found = np.exp(language_id.likelihoods(language_id.Model(["x"], tables), pa.array(["ab", "abab", "b"])))[:, 0]
     assert np.allclose(found, [0.56, 0.56**2, 0.3])
+
+
+def test_long_pieces_count_and_long_unlikely_words_keep_a_score(spark, tokenizers):
+    content = byte_bpe.read_ranks(os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken"))
+    rows = [(1, "international understanding", "en"), (2, "el entendimiento internacional", "es")]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), content)
+    whole = [*language_id.hashes(np.frombuffer(b" international", np.uint8))][-1][0]
+    assert whole in model.pieces[len(" international") - 1][0]
+    rare = language_id.Model(model.languages, [(known, table * 1e-9) for known, table in model.pieces])
+    assert np.isfinite(language_id.likelihoods(rare, pa.array([" " + "語" * language_id.RUN]))).all()
