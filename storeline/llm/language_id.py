@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from storeline.llm.byte_bpe import PATTERN, _ranks, read_ranks
 from storeline.llm.toxicity import fold
-from storeline.llm.words import bounded_sample, in_slices, joined_bytes, words_of
+from storeline.llm.words import in_slices, joined_bytes, slices, words_of
 
-TRAINING_TEXTS = 8_000
-IDENTIFIED_BYTES = 4 << 20  # of text at a time
+TEXT_BYTES = 4 << 20  # of text at a time
 KEPT_NUMBERS = 4 << 20  # likelihoods that a task keeps for words that come again
 RUN = 24  # letters that are cut together; longer words are taken in runs
 PRIME = np.uint64(1099511628211)
@@ -106,35 +105,39 @@ class _Scores:
         return self.table[pc.index_in(words, value_set=self.words).to_numpy(zero_copy_only=False)]
 
 
-def fit(learning: DataFrame, content: bytes, text: str = "text", language: str = "lang", key: str = "doc_id",
-        most: int = TRAINING_TEXTS) -> Model:
-    """Piece probabilities of every language in about ``most`` texts of ``learning``.
+def fit(learning: DataFrame, content: bytes, text: str = "text", language: str = "lang") -> Model:
+    """Piece probabilities of every language in all texts of ``learning``.
 
     ``content`` is the public rank file.  Rows with no language are ignored.
     Pieces that no text uses are left out, but for single bytes, which let every
     word be cut.
     """
-    sample = bounded_sample(learning.where(F.col(language).isNotNull()), key, most).select(text, language)
+    texts = learning.where(F.col(language).isNotNull()).select(text, language)
     shared = learning.sparkSession.sparkContext.broadcast(content)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=_ranks(shared.value),
-                                   special_tokens={}).encode_ordinary
+        ranks = _ranks(shared.value)
+        encode = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        size = np.zeros(max(ranks.values()) + 1, np.int64)
+        size[list(ranks.values())] = [len(token) for token in ranks]
         for batch in batches:
-            names = batch.column(1).to_pylist()
-            words, row = letter_runs(pc.fill_null(batch.column(0), ""))
-            cuts = np.searchsorted(row, np.arange(len(names) + 1))
-            counts: dict[str, np.ndarray] = {}
-            words = words.to_pylist()
-            for name, a, b in zip(names, cuts, cuts[1:]):
-                ids = np.bincount(encode("".join(words[a:b])), minlength=len(_ranks(shared.value)))
-                counts[name] = counts.get(name, 0) + ids
-            for name, ids in counts.items():
-                used = np.flatnonzero(ids)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used), pa.array(ids[used])],
-                                                 ["language", "piece", "n"])
-
-    counted = sample.mapInArrow(count, "language string, piece long, n long").groupBy("language", "piece").agg(F.sum("n").alias("n")).toArrow()
+            whole = pc.fill_null(batch.column(0), "")
+            for a, b in slices(whole, TEXT_BYTES):
+                words, row = letter_runs(whole.slice(a, b - a))
+                coded, names = words.dictionary_encode(), batch.column(1).slice(a, b - a).dictionary_encode()
+                code, name = (x.indices.to_numpy(zero_copy_only=False) for x in (coded, names))
+                # No piece reaches over a space, so each different word is cut once, whatever stands beside it.
+                ids = np.array(encode("".join(coded.dictionary.to_pylist())), np.int64)
+                _, starts = joined_bytes(coded.dictionary)
+                word = np.searchsorted(starts, np.cumsum(size[ids]), side="left") - 1
+                for i, one in enumerate(names.dictionary):
+                    times = np.bincount(code[name[row] == i], minlength=len(coded.dictionary))
+                    n = np.bincount(ids, times[word], len(size)).astype(np.int64)
+                    used = np.flatnonzero(n)
+                    yield pa.RecordBatch.from_arrays([pa.array([one.as_py()] * len(used), pa.string()), pa.array(used), pa.array(n[used])],
+                                                     ["language", "piece", "n"])
+
+    counted = texts.mapInArrow(count, "language string, piece long, n long").groupBy("language", "piece").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(counted.column("language").to_pylist()))
     table = np.zeros((len(_ranks(content)), len(languages)))
     np.add.at(table, (counted.column("piece").to_numpy(), [languages.index(x) for x in counted.column("language").to_pylist()]),
@@ -180,7 +183,7 @@ def identifier(spark: SparkSession, model: Model):
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores = _Scores(shared.value)
         for batch in texts:
-            yield in_slices(partial(one, scores), batch, IDENTIFIED_BYTES)
+            yield in_slices(partial(one, scores), batch, TEXT_BYTES)
 
     return identify
 

@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 20
 
 
+def slices(texts: pa.Array, most: int) -> list[tuple[int, int]]:
+    """Where runs of texts of about ``most`` bytes begin and end; ``texts`` has no nulls."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = np.flatnonzero(np.diff(ends // most, prepend=-1))
+    cuts = [*(starts if len(starts) else [0]), len(texts)]
+    return [*zip(cuts, cuts[1:])]
+
+
 def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, most: int = SLICE_BYTES) -> pa.Array:
     """Apply ``function`` to runs of texts of about ``most`` bytes; nulls count as empty texts.
 
@@ -20,10 +28,7 @@ def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, most: i
     longest text, not on the number of rows that Spark put in the batch.
     """
     texts = pc.fill_null(texts, "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
-    starts = np.flatnonzero(np.diff(ends // most, prepend=-1))
-    cuts = [*(starts if len(starts) else [0]), len(texts)]
-    done = [function(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
+    done = [function(texts.slice(a, b - a)) for a, b in slices(texts, most)]
     return pa.concat_arrays(done)
 
 

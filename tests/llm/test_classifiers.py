@@ -75,3 +75,13 @@ def test_long_pieces_count_and_long_unlikely_words_keep_a_score(spark, tokenizer
     assert whole in model.pieces[len(" international") - 1][0]
     rare = language_id.Model(model.languages, [(known, table * 1e-9) for known, table in model.pieces])
     assert np.isfinite(language_id.likelihoods(rare, pa.array([" " + "語" * language_id.RUN]))).all()
+
+
+def test_a_language_with_one_text_among_very_many_is_learnt(spark, tokenizers):
+    content = byte_bpe.read_ranks(os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken"))
+    most = spark.range(40_000).selectExpr("id as doc_id", "'the green house' as text", "'en' as lang")
+    rare = spark.createDataFrame([(50_001, "la maison verte", "fr")], most.schema)
+    model = language_id.fit(most.union(rare), content)
+    assert model.languages == ["en", "fr"]
+    found = rare.select(language_id.identifier(spark, model)("text").alias("found")).first().found
+    assert found.lang == "fr" and found.score > 0.5
