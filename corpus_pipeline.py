@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm import byte_bpe, mixing, quality, simhash, toxicity
@@ -28,10 +28,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    one = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return docs.join(kept, "doc_id").withColumn("_copy", one).where("_copy = 1").select(docs.columns)
+    """Keep the document with the least id of each near-duplicate group.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null.  A
+    document without an id stays only if none of its group has one.
+    """
+    numbered = f"{work_dir(spark, 'corpus')}/numbered"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(numbered)
+    rows = spark.read.parquet(numbered)
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    found = simhash.near_duplicates(rows.withColumn("_own", own), key="_own")
+    kept = found.where("_own = component_id").select("_own._row")
+    return rows.join(kept, "_row").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 
+import corpus_pipeline
 from storeline.llm import maxscore, mixing, sharding, simhash
 from storeline.llm.phrase_fingerprints import fingerprint, likeness
 
@@ -98,3 +99,13 @@ def test_repeated_and_null_ids_keep_their_rows(spark, tmp_path):
     found = sharding.document_shards(spark, str(tmp_path)).collect()
     assert len(found) == 200 and len({(r.shard, r.slot) for r in found}) == 200
     assert sorted(r["size"] for r in found) == sorted(len(t or "") + 1 for _, t in rows)
+
+
+def test_near_duplicates_are_dropped_by_row_not_by_id(spark):
+    draw = random.Random(4)
+    one, two, three, four, five = (" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(5))
+    rows = [(None, one), (None, two), (7, three), (7, four), (8, four), (None, four), (9, five), (9, five), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, one), (None, two), (7, three), (7, four), (9, five)], key=str)
