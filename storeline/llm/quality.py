@@ -25,7 +25,7 @@ SIZE = 8
 NGRAMS = (2, 3, 4)
 EPOCHS = 8
 RATE = 0.3
-TRAINING_TEXTS = 1_000  # of each class
+TRAINING_TEXTS = 1_500  # of each class
 SPACE = r"[\t-\r ]+"
 
 
@@ -103,9 +103,11 @@ def fit(learning: DataFrame, text: str = "text", label: str = "quality", seed: i
             yield in_slices(lambda part: pa.array(sparse_texts(part), pa.binary()), batch)
 
     rows = learning.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("y"), features(text).alias("x")).toArrow()
-    rows = rows.filter(pc.is_valid(rows.column("x"))).sort_by("doc_id")
-    y = rows.column("y").to_numpy()
-    texts = [(np.frombuffer(x, np.int32, len(x) // 8), np.frombuffer(x, np.float32, -1, len(x) // 2)) for x in rows.column("x").to_pylist()]
+    order = pc.sort_indices(rows.column("doc_id")).to_numpy()
+    order = order[pc.is_valid(rows.column("x")).to_numpy()[order]]
+    y = rows.column("y").to_numpy()[order]
+    found = (rows.column("x")[int(i)].as_buffer() for i in order)  # views, so that the driver holds the features once
+    texts = [(np.frombuffer(x, np.int32, x.size // 8), np.frombuffer(x, np.float32, -1, x.size // 2)) for x in found]
     draw = np.random.default_rng(seed)
     vectors, classes = draw.uniform(-1 / SIZE, 1 / SIZE, (BUCKETS + 1, SIZE)).astype(np.float32), np.zeros((2, SIZE), np.float32)
     weight = len(y) / (2 * np.maximum(np.bincount(y, minlength=2), 1))

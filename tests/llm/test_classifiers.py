@@ -85,3 +85,12 @@ def test_a_language_with_one_text_among_very_many_is_learnt(spark, tokenizers):
     assert model.languages == ["en", "fr"]
     found = rare.select(language_id.identifier(spark, model)("text").alias("found")).first().found
     assert found.lang == "fr" and found.score > 0.5
+
+
+def test_quality_learns_from_up_to_1500_texts_a_class(spark, monkeypatch):
+    documents = spark.range(3_800).selectExpr("id as doc_id", "'river' as text")
+    labels = documents.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda learning: seen.append(learning.count()))
+    quality.document_scorer(documents, labels)
+    assert seen == [labels.where(toxicity.fold("doc_id", 4) != 2).count()]
