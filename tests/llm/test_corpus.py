@@ -15,7 +15,7 @@ def test_fingerprints_tell_shared_halves_from_other_texts(spark, odd_documents):
     near, far, same, nothing = (spark.createDataFrame([(a, b)], "a string, b string").select(likeness(fingerprint("a"), fingerprint("b"))).first()[0]
                                 for a, b in ((one, one[:900] + other[:900]), (one, other), (one, one), (None, "")))
     assert same == nothing == 1 and 0 <= far < near < 1
-    assert odd_documents.select(fingerprint("text").alias("f")).where("length(f) = 256").count() == odd_documents.count()
+    assert odd_documents.select(fingerprint("text").alias("f")).where("length(f) = 512").count() == odd_documents.count()
 
 
 def test_search_equals_brute_force_with_ties_and_missing_dimensions(spark, monkeypatch):
