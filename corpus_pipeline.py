@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm import byte_bpe, mixing, quality, simhash, toxicity
+from storeline.llm.numbering import numbered
 from storeline.session import work_dir
 
 
@@ -33,13 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by a number of their own, so ids may repeat or be null.  A
     document without an id stays only if none of its group has one.
     """
-    numbered = f"{work_dir(spark, 'corpus')}/numbered"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(numbered)
-    rows = spark.read.parquet(numbered)
-    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    found = simhash.near_duplicates(rows.withColumn("_own", own), key="_own")
-    kept = found.where("_own = component_id").select("_own._row")
-    return rows.join(kept, "_row").select(docs.columns)
+    rows = numbered(docs)
+    own = F.struct(F.col("document.doc_id").isNull().alias("no_id"), "document.doc_id", "row")
+    found = simhash.near_duplicates(rows.select(own.alias("own"), "document.text"), key="own")
+    kept = found.where("own = component_id").select("own.row")
+    return rows.join(kept, "row").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,13 +22,13 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm.words import in_slices
+from storeline.llm.words import SLICE_BYTES, slices
 
 # The split pattern that belongs to the public byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A match may look this many characters past its end; closer to a cut its end is not certain.
 LOOK_AHEAD = 4
-MEMO_ENTRIES = 500_000
+MEMO_BYTES = 24 << 20
 
 
 def read_ranks(path: str) -> bytes:
@@ -46,20 +46,39 @@ class _Encoder(dict):
     """From a pre-token to its ids as little-endian unsigned 32-bit integers, kept once computed."""
 
     def __init__(self, content: bytes, pattern: str):
+        self.size = 0
         self.find = regex.compile(pattern).findall
         self.encode = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=_ranks(content),
                                         special_tokens={}).encode_ordinary
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MEMO_ENTRIES:
+        ids = np.array(self.encode(piece), "<u4").tobytes()
+        self.size += len(piece) + len(ids) + 200  # what Python adds to two short strings and their entry
+        if self.size > MEMO_BYTES:
             self.clear()
-        self[piece] = ids = np.array(self.encode(piece), "<u4").tobytes()
+            self.size = 0
+        self[piece] = ids
         return ids
 
     def pieces(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.__getitem__, pieces))
 
 
+@lru_cache(maxsize=2)
+def _tokens(content: bytes) -> list[bytes]:
+    """The bytes of every token, by rank."""
+    ranks = _ranks(content)
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def decoded(content: bytes, ids: bytes) -> bytes:
+    """The bytes that binary token ids stand for."""
+    return b"".join(map(_tokens(content).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 @lru_cache(maxsize=2)
 def _encoder(content: bytes, pattern: str) -> _Encoder:
     return _Encoder(content, pattern)
@@ -96,23 +115,29 @@ def stitch(find, chunks: list[tuple[str, list[int]]], chunk_chars: int) -> list[
 
 
 def encode(documents: DataFrame, content: bytes, key: str = "doc_id", text: str = "text", pattern: str = PATTERN,
-           chunk_chars: int = 1 << 16, overlap: int = 256) -> DataFrame:
+           chunk_chars: int = 1 << 16, overlap: int = 256, round_trip: bool = False) -> DataFrame:
     """Encode every whole text by the ranks in ``content``.
 
     Returns ``key`` and ``token_ids``, a binary of little-endian unsigned
     32-bit ids, one row for each row of ``documents``.  A null or empty text
     gives no ids.  Strings of special tokens are ordinary text.  Rows with equal
-    keys are encoded each on its own; other columns are ignored.
+    keys are encoded each on its own; other columns are ignored.  With
+    ``round_trip`` a binary ``decoded`` follows: the bytes that the ids stand for.
     """
     shared = documents.sparkSession.sparkContext.broadcast(content)
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
-    @F.arrow_udf("binary")
-    def encode_short(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    names = ["key", "token_ids", *(["decoded"] if round_trip else [])]
+
+    def results(keys: pa.Array, ids: list[bytes]) -> list[pa.Array]:
+        return [keys, pa.array(ids, pa.binary()), *([pa.array([decoded(shared.value, x) for x in ids], pa.binary())] if round_trip else [])]
+
+    def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, pattern)
-        one = lambda part: pa.array([encoder.pieces(encoder.find(x)) for x in part.to_pylist()], pa.binary())
-        for batch in texts:
-            yield in_slices(one, batch)
+        for batch in batches:
+            for a, b in slices(batch.column(1), SLICE_BYTES):
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays(results(part.column(0), [encoder.pieces(encoder.find(x)) for x in part.column(1).to_pylist()]), names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,17 +162,17 @@ def encode(documents: DataFrame, content: bytes, key: str = "doc_id", text: str
         chunks = {r["chunk"]: (r["part"], r["ends"]) for r in group.select(["chunk", "part", "ends"]).to_pylist()}
         ids = encoder.pieces(stitch(encoder.find, [chunks[i] for i in range(len(chunks))], chunk_chars))
         copies = group.num_rows // len(chunks)
-        return pa.table({"key": group.column("key").combine_chunks()[:1].take(pa.array([0] * copies)),
-                         "token_ids": pa.array([ids] * copies, pa.binary())})
+        return pa.table(results(group.column("key").combine_chunks()[:1].take(pa.array([0] * copies)), [ids] * copies), names)
 
     kind = rows.schema["key"].dataType.simpleString()
     long = F.length("text") > chunk_chars
-    in_place = rows.where(~long).select("key", encode_short("text").alias("token_ids"))
+    schema = f"key {kind}, token_ids binary" + ", decoded binary" * round_trip
+    in_place = rows.where(~long).mapInArrow(encode_short, schema)
     chunks = (rows.where(long).select("key", "text", F.xxhash64("text").alias("digest"))
               .mapInArrow(cut, f"key {kind}, digest long, chunk int, chunks int, part string")
               .repartition("key", "digest", "chunk")
               .withColumn("ends", chunk_boundaries("part", "chunk", "chunks")))
-    stitched = chunks.groupBy("key", "digest").applyInArrow(encode_long, f"key {kind}, token_ids binary")
+    stitched = chunks.groupBy("key", "digest").applyInArrow(encode_long, schema)
     return in_place.unionByName(stitched).withColumnRenamed("key", key)
 
 
@@ -157,10 +182,8 @@ def decoder(spark: SparkSession, content: bytes):
 
     @F.arrow_udf("binary")
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in _ranks(shared.value).items()}
         for batch in ids:
-            yield pa.array([None if x is None else b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist()))
-                            for x in batch.to_pylist()], pa.binary())
+            yield pa.array([None if x is None else decoded(shared.value, x) for x in batch.to_pylist()], pa.binary())
 
     return decode
 
@@ -169,7 +192,7 @@ def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | Non
     """Token count and digests of the ids and of the decoded bytes for every document."""
     content = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     ids: Column = F.col("token_ids")
-    return (encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), content)
+    return (encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), content, round_trip=True)
             .select("doc_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
                     F.sha2(ids, 256).alias("ids_sha256"),
-                    F.sha2(decoder(spark, content)(ids), 256).alias("decoded_sha256")))
+                    F.sha2("decoded", 256).alias("decoded_sha256")))

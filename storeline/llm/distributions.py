@@ -124,28 +124,28 @@ def fit(documents: DataFrame, text: str = "text", language: str = "lang", common
                 for name, own in by_language(names):
                     part = texts.take(own)
                     words = words_of(pc.utf8_lower(part))[0].value_counts()
-                    item = pa.concat_arrays([words.field(0).cast(pa.string()), pa.nulls(len(CLASSES), pa.string())])
-                    kind = pa.array([*[-1] * len(words), *range(len(CLASSES))], pa.int32())
-                    n = pa.concat_arrays([words.field(1).cast(pa.int64()), pa.array(class_counts(part).sum(0))])
+                    # The class after the last one stands for the number of words.
+                    classes = np.append(class_counts(part).sum(0), pc.sum(words.field(1)).as_py() or 0)
+                    item = pa.concat_arrays([words.field(0).cast(pa.string()), pa.nulls(len(classes), pa.string())])
+                    kind = pa.array([*[-1] * len(words), *range(len(classes))], pa.int32())
+                    n = pa.concat_arrays([words.field(1).cast(pa.int64()), pa.array(classes, pa.int64())])
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), item, kind, n], ["language", "word", "class", "n"])
 
     counted = (rows.mapInArrow(count, "language string, word string, class int, n long")
                .groupBy("language", "word", "class").agg(F.sum("n").alias("n")))
     best = Window.partitionBy("language", F.col("word").isNull()).orderBy(F.desc("n"), "word", "class")
-    most = max(common_words, len(CLASSES))
+    most = max(common_words, len(CLASSES) + 1)
     found = counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).drop("rank")
-    totals = counted.where("word is not null").groupBy("language").agg(F.sum("n").alias("n"))
-    words = {r["language"]: r["n"] for r in totals.collect()}
     kinds: dict[str | None, tuple[dict[str, int], np.ndarray]] = {}
     for r in found.orderBy(F.desc("n"), "word").collect():
-        common, classes = kinds.setdefault(r["language"], ({}, np.zeros(len(CLASSES))))
+        common, classes = kinds.setdefault(r["language"], ({}, np.zeros(len(CLASSES) + 1)))
         if r["word"] is None:
             classes[r["class"]] = r["n"]
         elif len(common) < common_words:
             common[r["word"]] = r["n"]
     references = {}
-    for name, (common, classes) in kinds.items():
-        shares = np.array([*common.values(), words.get(name, 0) - sum(common.values())], float)
+    for name, (common, [*classes, words]) in kinds.items():
+        shares, classes = np.array([*common.values(), words - sum(common.values())], float), np.array(classes)
         references[name] = Reference(pa.array(common, pa.string()), shares / max(shares.sum(), 1), classes / max(classes.sum(), 1))
     return references
 

@@ -25,7 +25,7 @@ from storeline.llm.words import in_slices, joined_bytes, slices, words_of
 
 TEXT_BYTES = 4 << 20  # of text at a time
 KEPT_NUMBERS = 4 << 20  # likelihoods that a task keeps for words that come again
-RUN = 24  # letters that are cut together; longer words are taken in runs
+KEPT_BYTES = 32 << 20  # of those words
 PRIME = np.uint64(1099511628211)
 
 
@@ -43,14 +43,9 @@ def hashes(data: np.ndarray) -> Iterator[np.ndarray]:
         yield total
 
 
-def letter_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lower-cased words with a space before each, in runs of RUN letters at most, and their rows."""
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Lower-cased words of any length with a space before each, and their rows."""
     words, row = words_of(pc.utf8_lower(texts))
-    lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
-    if len(words) and lengths.max() > RUN:
-        pieces = -(-lengths // RUN)
-        words = pa.array([w[i: i + RUN] for w in words.to_pylist() for i in range(0, len(w), RUN)], words.type)
-        row = np.repeat(row, pieces)
     return pc.binary_join_element_wise(" ", words, ""), row
 
 
@@ -96,7 +91,7 @@ class _Scores:
 
     def of(self, words: pa.Array) -> np.ndarray:
         """The likelihoods of ``words``, which must not repeat."""
-        if self.words is None or self.table.size > KEPT_NUMBERS:
+        if self.words is None or self.table.size > KEPT_NUMBERS or self.words.nbytes > KEPT_BYTES:
             self.words, self.table = words, likelihoods(self.model, words)
             return self.table
         new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
@@ -123,7 +118,7 @@ def fit(learning: DataFrame, content: bytes, text: str = "text", language: str =
         for batch in batches:
             whole = pc.fill_null(batch.column(0), "")
             for a, b in slices(whole, TEXT_BYTES):
-                words, row = letter_runs(whole.slice(a, b - a))
+                words, row = spaced_words(whole.slice(a, b - a))
                 coded, names = words.dictionary_encode(), batch.column(1).slice(a, b - a).dictionary_encode()
                 code, name = (x.indices.to_numpy(zero_copy_only=False) for x in (coded, names))
                 # No piece reaches over a space, so each different word is cut once, whatever stands beside it.
@@ -166,7 +161,7 @@ def identifier(spark: SparkSession, model: Model):
 
     def one(scores: _Scores, part: pa.Array) -> pa.Array:
         model = scores.model
-        words, row = letter_runs(part)
+        words, row = spaced_words(part)
         names, score = np.full(len(part), len(model.languages)), np.zeros(len(part))
         if len(words) and model.languages:
             coded = words.dictionary_encode()

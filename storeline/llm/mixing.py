@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from storeline.llm.numbering import running_sum
+from storeline.llm.numbering import numbered, running_sum
 from storeline.session import ensure_checkpoints
 
 BLOCK_WORDS = 64
 OUTPUT_SHARDS = 64
 MOST_REPEATS = 3
 RUN_ROWS = 1_000
+RUN_SLOTS = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -120,8 +121,12 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), key: str =
     dealt = [(shard, i, int(ends[shard, i] - counts[shard, i]), int(ends[shard, i]), int(blocks[i]))
              for shard in range(shards) for i in range(len(sizes)) if counts[shard, i]]
     turn = F.expr("slot div blocks")
+    # Ranges of slots are cut into short runs first: no row ever lists a whole shard's.
+    run = F.explode(F.sequence("low", F.col("high") - 1, F.lit(RUN_SLOTS)))
+    last = F.least(F.col("run") + RUN_SLOTS, F.col("high")) - 1
     taken = (spark.createDataFrame(dealt, "shard int, number int, low long, high long, blocks long")
-             .repartition(shards).select("shard", "number", "blocks", F.explode(F.sequence("low", F.col("high") - 1)).alias("slot"))
+             .select("shard", "number", "blocks", "high", run.alias("run")).repartition(shards)
+             .select("shard", "number", "blocks", F.explode(F.sequence("run", last)).alias("slot"))
              .select("number", "shard", "slot", turn.cast("int").alias("turn"),
                      permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("number") * 1009 + turn + seed).alias("block")))
     part = F.when(F.col("slot").isNotNull(), F.struct("shard", "slot", "turn", "first", "words"))
@@ -131,13 +136,16 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), key: str =
             .agg(F.sort_array(F.collect_list(part)).alias("parts")).drop("row"))
 
 
-def mixed_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", length: str | None = "n_chars", **how) -> DataFrame:
+def mixed_texts(documents: DataFrame, text: str = "text", source: str = "source", length: str | None = "n_chars", **how) -> DataFrame:
     """The mixed corpus with the columns of ``documents``: a row for each stretch of a text that the mix takes.
 
     A document taken whole comes back as it is; one taken twice gives two rows.
-    ``length`` names a column that holds the text's length, which follows it.
+    ``length`` names a column that holds the text's length, which follows it.  Every
+    row is a document of its own: ids play no part, and may be null or repeat.
     """
-    parts = mix(documents, key=key, text=text, **how).where(F.size("parts") > 0).select(key, F.col("size").alias("_words"), F.col("parts").alias("_parts"))
+    rows = numbered(documents)
+    sized = rows.select("row", F.col(f"document.`{text}`").alias("text"), F.col(f"document.`{source}`").alias("source"))
+    parts = mix(sized.withColumnRenamed("row", "key"), key="key", **how).where(F.size("parts") > 0).select(F.col("key").alias("row"), F.col("size").alias("words"), "parts")
 
     @F.arrow_udf("array<string>")
     def stretches(texts: pa.Array, size: pa.Array, taken: pa.Array) -> pa.Array:
@@ -154,9 +162,9 @@ def mixed_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", l
             out.append([whole[starts[a]: starts[b]] for _, a, b in runs])
         return pa.array(out, pa.list_(pa.string()))
 
-    rows = documents.join(parts, key).withColumn("_text", F.explode(stretches(text, "_words", "_parts")))
-    new = {text: F.col("_text"), **({length: F.length("_text").cast(documents.schema[length].dataType)} if length in documents.columns else {})}
-    return rows.select(*(new.get(c, F.col(c)).alias(c) for c in documents.columns))
+    taken = rows.join(parts, "row").select("document", F.explode(stretches(f"document.`{text}`", "words", "parts")).alias("stretch"))
+    new = {text: F.col("stretch"), **({length: F.length("stretch").cast(documents.schema[length].dataType)} if length in documents.columns else {})}
+    return taken.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -57,8 +57,7 @@ def fingerprint(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield in_slices(lambda part: pa.array(map(signature, part.to_pylist()), pa.string()), batch)
 
 
-@F.arrow_udf(DoubleType())
-def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
+def shared_parts(left: pa.Array, right: pa.Array) -> pa.Array:
     """Share of parts that agree, of those where either text has a phrase.
 
     Two empty texts are alike (1).  Null if either fingerprint is null.
@@ -71,3 +70,6 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     out = np.full(len(left), np.nan)
     out[both.to_numpy(zero_copy_only=False)] = np.where(either > 0, same / np.maximum(either, 1), 1.0)
     return pa.array(out, mask=~both.to_numpy(zero_copy_only=False))
+
+
+likeness = F.arrow_udf(shared_parts, DoubleType())

@@ -74,7 +74,26 @@ def test_long_pieces_count_and_long_unlikely_words_keep_a_score(spark, tokenizer
     whole = [*language_id.hashes(np.frombuffer(b" international", np.uint8))][-1][0]
     assert whole in model.pieces[len(" international") - 1][0]
     rare = language_id.Model(model.languages, [(known, table * 1e-9) for known, table in model.pieces])
-    assert np.isfinite(language_id.likelihoods(rare, pa.array([" " + "語" * language_id.RUN]))).all()
+    assert np.isfinite(language_id.likelihoods(rare, pa.array([" " + "語" * 300]))).all()
+
+
+def test_words_of_any_length_are_scored_whole(spark, tokenizers):
+    content = byte_bpe.read_ranks(os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken"))
+    long = "donaudampfschifffahrtsgesellschaftskapitänswitwenrentenauszahlung"
+    texts = [(1, f"{long} der Kapitän", "de"), (2, "the captain of the ship company", "en")]
+    model = language_id.fit(spark.createDataFrame(texts, "doc_id long, text string, lang string"), content)
+    chance = {int(h): row for known, table in model.pieces for h, row in zip(known, table)}
+    for text in (long, "語" * 20, "the"):
+        word = f" {text}".encode()
+        forward = [np.ones(len(model.languages)), *(np.zeros(len(model.languages)) for _ in word)]
+        for start in range(len(word)):
+            for length, hashed in enumerate(language_id.hashes(np.frombuffer(word[start:], np.uint8)), 1):
+                known, table = model.pieces[length - 1] if length <= len(model.pieces) else ((), ())
+                if hashed[0] in known:
+                    forward[start + length] = forward[start + length] + forward[start] * chance[int(hashed[0])]
+        words, rows = language_id.spaced_words(pa.array([text]))
+        assert words.to_pylist() == [f" {text}"] and rows.tolist() == [0]
+        assert np.allclose(language_id.likelihoods(model, words)[0], np.log(forward[-1]))
 
 
 def test_a_language_with_one_text_among_very_many_is_learnt(spark, tokenizers):

@@ -109,3 +109,34 @@ def test_near_duplicates_are_dropped_by_row_not_by_id(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, one), (None, two), (7, three), (7, four), (9, five)], key=str)
+
+
+def test_mixed_texts_keep_rows_with_null_and_repeated_ids_and_any_column_names(spark):
+    word = lambda i, n: " ".join([f"w{i}"] * n)
+    rows = [(None, word(1, 200), "a", 1, 2, "x"), (7, word(2, 200), "a", 1, 2, "x"), (7, word(3, 150), "a", 1, 2, "x"), *[(9, word(4, 200), "a", 3, 4, "y")] * 3]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _words int, _parts int, row string").repartition(2)
+    mixed = mixing.mixed_texts(docs).collect()
+    taken = {}
+    for r in mixed:
+        taken[r.text.split()[0]] = taken.get(r.text.split()[0], 0) + len(r.text.split())
+        assert (r.doc_id, r._words, r.row) == next((x[0], x[3], x[5]) for x in rows if x[1].startswith(r.text.split()[0] + " "))
+    assert taken == {"w1": 200, "w2": 200, "w3": 150, "w4": 600}
+
+
+def test_the_whole_pipeline_keeps_clean_documents_once(spark, tmp_path):
+    """Made-up documents: a few hold rude words, a few are stuck on one word, some are copies."""
+    draw = random.Random(11)
+    names = "river stone window green letter garden paper winter bread morning table cloud".split()
+    text = lambda: " ".join(draw.choice(names) + draw.choice(["", "s", "ly", "ing"]) for _ in range(90))
+    clean = {i: text() for i in range(0, 160)}
+    toxic = {i: text() + " blockhead nitwit " * 3 for i in range(160, 240)}
+    stuck = {i: " ".join([draw.choice(names)] * 90) for i in range(240, 320)}
+    copies = {i: clean[i - 320] for i in range(320, 340)}
+    texts = clean | toxic | stuck | copies
+    spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long"
+                          ).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i not in stuck), int(i in toxic)) for i in texts], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in out}
+    assert not kept & {*toxic, *stuck, *copies} and len(kept) >= 0.95 * len(clean)
+    assert all(r.n_tokens * 4 == len(r.token_ids) for r in out)
