@@ -12,9 +12,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,18 +56,36 @@ def piece_tokens(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(name[3:-1], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
 
 
-class Window:
+class Window(NamedTuple):
     """What the links of one window add to a document."""
 
-    __slots__ = ("groups", "links", "pairs", "text")
-
-    def __init__(self, first: np.ndarray, second: np.ndarray, ends: tuple[np.ndarray, np.ndarray]):
-        _, a, b = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        groups = [*zip(np.split(first, a[:-1] + 1), np.split(second, b[:-1] + 1))]
-        self.groups = len(groups)
-        self.links = sum(len(x) * len(y) for x, y in groups)
-        self.pairs = np.array([int(x) << 32 | int(y) for one in groups for x, y in product(*one)], np.int64).tobytes()
-        self.text = ";".join(",".join(map(str, x.tolist())) + "|" + ",".join(map(str, y.tolist())) for x, y in groups)
+    groups: int
+    links: int
+    pairs: bytes
+    text: str
+
+
+def align(first: list[int], second: list[int], sizes: tuple[list[int], list[int]]) -> Window:
+    """The groups of two lists of token ids that stand for the same bytes."""
+    groups, pairs = [], array("q")
+    i = j = a = b = 0  # tokens read of each kind, and where they end
+    while i < len(first):
+        start, other, x, y = i, j, first[i], second[j]
+        a, b, i, j = a + sizes[0][x], b + sizes[1][y], i + 1, j + 1
+        if a == b:  # most groups have one token of each
+            pairs.append(x << 32 | y)
+            groups.append(f"{x}|{y}")
+            continue
+        while a != b:
+            if b < a:
+                b += sizes[1][second[j]]
+                j += 1
+            else:
+                a += sizes[0][first[i]]
+                i += 1
+        pairs.extend([x << 32 | y for x in first[start:i] for y in second[other:j]])
+        groups.append(f"{','.join(map(str, first[start:i]))}|{','.join(map(str, second[other:j]))}")
+    return Window(len(groups), len(pairs), pairs.tobytes(), ";".join(groups))
 
 
 class Aligner:
@@ -80,7 +99,8 @@ class Aligner:
         self.encode_second = pieces.encode
         self.bytes = piece_tokens(pieces)
         tables = first, self.bytes
-        self.length = [np.array([*map(len, table)], np.int64) for table in tables]
+        self.sizes = [*map(len, first)], [*map(len, self.bytes)]
+        self.length = [np.array(sizes, np.int64) for sizes in self.sizes]
         self.spaced = [np.array([token.startswith(b" ") for token in table]) for table in tables]
         self.memo: dict[tuple[bytes, bytes], Window] = {}
 
@@ -89,21 +109,22 @@ class Aligner:
         second = self.encode_second(text) if text else []
         if b"".join(map(self.bytes.__getitem__, second)) != b" " + text.encode():
             return 0, 0, []
-        ids = np.array(self.encode_first(" " + text), np.uint32), np.array(second, np.uint32)
+        first = self.encode_first(" " + text)
+        ids = np.array(first, np.uint32), np.array(second, np.uint32)
         ends = [length[x].cumsum() for length, x in zip(self.length, ids)]
         # A space-marked token after the first, where both tokenizers have one, is an anchor.
         marked = [np.flatnonzero(spaced[x[1:]]) for spaced, x in zip(self.spaced, ids)]
         _, a, b = np.intersect1d(*(end[at] for end, at in zip(ends, marked)), assume_unique=True, return_indices=True)
         cuts = [[0, *(at[i] + 1).tolist(), len(x)] for at, i, x in zip(marked, (a, b), ids)]
-        raw, found = [x.tobytes() for x in ids], []
-        for i, j, k, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
-            key = raw[0][4 * i: 4 * j], raw[1][4 * k: 4 * m]
-            window = self.memo.get(key)
-            if window is None:
-                if len(self.memo) >= MEMO_ENTRIES:
-                    self.memo.clear()
-                window = self.memo[key] = Window(ids[0][i:j], ids[1][k:m], (ends[0][i:j], ends[1][k:m]))
-            found.append(window)
+        raw, places = [x.tobytes() for x in ids], [*zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+        keys = [(raw[0][4 * i: 4 * j], raw[1][4 * k: 4 * m]) for i, j, k, m in places]
+        found = [*map(self.memo.get, keys)]
+        if None in found:
+            for n, (i, j, k, m) in enumerate(places):
+                if found[n] is None:
+                    found[n] = self.memo[keys[n]] = align(first[i:j], second[k:m], self.sizes)
+        if len(self.memo) > MEMO_ENTRIES:
+            self.memo.clear()
         return len(ids[0]), len(ids[1]), found
 
 
@@ -122,7 +143,7 @@ def aligned_texts(documents: DataFrame, vocabulary: str, model: bytes, key: str
     """
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, model))
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block, size = _aligner(*shared.value), None, 0
         for batch in batches:
             rows = []
@@ -144,7 +165,7 @@ def aligned_texts(documents: DataFrame, vocabulary: str, model: bytes, key: str
     kinds = [pa.int64()] * 4 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64()]
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(align, f"key {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, "
+    return rows.mapInArrow(align_all, f"key {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, "
                                   "pairs array<long>, times array<int>, block long").withColumnRenamed("key", key)
 
 
