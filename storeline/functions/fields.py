@@ -14,13 +14,12 @@ from storeline.config import (
     PROVINCE_RANGES,
     ROLE_PATTERNS,
 )
-from storeline.functions.json_text import json_array, json_object
 
 CLOSURE_TYPE = "array<struct<from:string,till:string>>"
 
-# Text forms accepted as a coordinate: a plain decimal number written with a dot
-# (numbers re-written with an exponent are accepted too).
-_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+# Text forms accepted as a coordinate: a plain decimal number written with a dot, and
+# the form that the JSON reader gives very small and very large numbers (1.0E-4).
+_DECIMAL = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)|-?[0-9]\.[0-9]+E-?[0-9]+)$"
 
 
 # --- evaluation helpers ------------------------------------------------------
@@ -46,37 +45,16 @@ def has_field(rec: Column, name: str) -> Column:
     return F.array_contains(F.map_keys(rec), F.lit(name))
 
 
-def address(rec: Column) -> Column:
-    """The address object as field name to value text; NULL if absent or not an object."""
-    return json_object(field(rec, "address"))
-
-
-def geo(rec: Column) -> Column:
-    """The geoCoordinates object as field name to value text; NULL if absent or not an object."""
-    return json_object(field(rec, "geoCoordinates"))
-
-
-def handover_services(rec: Column) -> Column:
-    """The handoverServices array as element texts; NULL if absent or not an array."""
-    return json_array(field(rec, "handoverServices"))
-
-
-def selling_partners(rec: Column, lean: bool = False) -> Column:
-    """sellingPartners as an array of strings.
+def selling_partners(rec: Column, parts: Column) -> Column:
+    """sellingPartners as an array of strings, from the record map and its typed parts.
 
     Absent gives ``[]``, JSON null stays NULL, an array gives its elements as
-    text (numbers as written, nested values as JSON text), and a scalar gives a
-    one-element array.  ``lean`` records cannot tell absent from null: both
-    give NULL.
+    text (numbers as written, nested values as JSON text), and any other value gives a
+    one-element array.
     """
-    text = field(rec, "sellingPartners")
-    arr = json_array(text)
-    absent = F.lit(False) if lean else ~has_field(rec, "sellingPartners")
     return (
-        F.when(absent, F.array().cast("array<string>"))
-        .when(text.isNull(), F.lit(None).cast("array<string>"))
-        .when(arr.isNotNull(), arr)
-        .otherwise(F.array(text))
+        F.when(~has_field(rec, "sellingPartners"), F.array().cast("array<string>"))
+        .otherwise(F.coalesce(parts["sellingPartners"], F.when(field(rec, "sellingPartners").isNotNull(), F.array(field(rec, "sellingPartners")))))
     )
 
 

@@ -1,11 +1,11 @@
 """Column expressions that turn raw JSON text into records.
 
-A feed line (or a whole document) is parsed once into an array of records.
+A feed line (or a whole document) is parsed into an array of records.
 Each record is a ``map<string,string>`` from top-level field name to the
 field's text: strings as they are, numbers as written, nested objects and
-arrays as JSON text, JSON ``null`` as SQL NULL.  Every later step reads the
-fields it needs from that map, so the expensive parse happens once per line
-and every step stays a native Spark expression.
+arrays as JSON text, JSON ``null`` as SQL NULL.  Text alone can't tell an object
+or array from a string that looks like one, so the nested fields also come with
+their own types, NULL where the JSON value has another.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from storeline.config import BRAND_FILE_PATTERN
 
 RECORD_TYPE = "map<string,string>"
-RECORDS_TYPE = "array<struct<element:int,rec:map<string,string>>>"
+# The nested fields by their types.
+PARTS_TYPE = ("struct<address:map<string,string>,geoCoordinates:map<string,string>,handoverServices:array<string>,"
+              "sellingPartners:array<string>,temporaryClosures:array<string>>")
+RECORDS_TYPE = f"array<struct<element:int,rec:{RECORD_TYPE},parts:{PARTS_TYPE}>>"
 
 # The fields most jobs read.  Parsing into this struct lets the JSON reader
 # skip everything else instead of copying every value into a map.
-LEAN_FIELDS = ("placeId", "address", "geoCoordinates", "handoverServices", "sellingPartners",
-               "temporaryClosures", "lastModified")
-LEAN_TYPE = "struct<" + ",".join(f"{f}:string" for f in LEAN_FIELDS) + ">"
+LEAN_TYPE = ("struct<placeId:string,address:map<string,string>,geoCoordinates:map<string,string>,handoverServices:array<string>,"
+             "temporaryClosures:string,lastModified:string>")
 LEAN_RECORDS_TYPE = f"array<struct<element:int,rec:{LEAN_TYPE}>>"
 
 # Line status values.
@@ -75,8 +77,8 @@ def parse_line(text: Column, lean: bool = False) -> Column:
     ``status`` is ``record`` when there is at least one record, otherwise the
     reason the text gives none: ``null``, ``blank``, ``invalid_json`` or
     ``not_object``.  The text is parsed exactly once.  With ``lean`` each
-    record is a struct of :data:`LEAN_FIELDS` (absent and JSON null both NULL)
-    instead of the map of every field.
+    record is a struct of :data:`LEAN_TYPE` (absent and JSON null both NULL)
+    instead of the map of every field and the typed ``parts``.
     """
     empty = F.array().cast(LEAN_RECORDS_TYPE if lean else RECORDS_TYPE)
 
@@ -88,15 +90,17 @@ def parse_line(text: Column, lean: bool = False) -> Column:
 
         def on_ends(e: Column) -> Column:
             first, last = e["first"], e["last"]
-            kind = LEAN_TYPE if lean else RECORD_TYPE
-            as_object = F.array(F.struct(F.lit(0).alias("element"), _only(body, kind).alias("rec")))
+            def record(x: Column) -> list[Column]:
+                return [_only(x, LEAN_TYPE).alias("rec")] if lean else [_only(x, RECORD_TYPE).alias("rec"), _only(x, PARTS_TYPE).alias("parts")]
+
+            as_object = F.array(F.struct(F.lit(0).alias("element"), *record(body)))
             # As text a string that looks like an object can't be told from one; the VARIANT view knows.
+            # There is none if an element repeats a field; then the text decides.
             as_array = _let(F.struct(_only(body, "array<string>").alias("texts"), F.from_json(body, "array<variant>", _STRICT).alias("values")), lambda both: F.transform(
                 both["texts"],
-                lambda x, i: F.struct(
-                    i.alias("element"),
-                    F.when(F.startswith(F.schema_of_variant(F.get(both["values"], i)), F.lit("OBJECT")), _only(x, kind)).alias("rec"),
-                ),
+                lambda x, i: F.when(
+                    F.coalesce(F.startswith(F.schema_of_variant(F.get(both["values"], i)), F.lit("OBJECT")), F.startswith(x, F.lit("{"))),
+                    F.struct(i.alias("element"), *record(x))),
             ))
             raw = (F.when((first == "{") & (last == "}"), as_object)
                    .when((first == "[") & (last == "]"), as_array))
@@ -132,16 +136,6 @@ def parse_columns(text: Column, lean: bool = False) -> Column:
     return F.inline(F.array(parse_line(text, lean=lean)))
 
 
-def json_object(text: Column) -> Column:
-    """A field's text parsed as an object of field name to value text; NULL if not an object."""
-    return F.when(F.startswith(text, F.lit("{")), F.from_json(text, RECORD_TYPE))
-
-
-def json_array(text: Column) -> Column:
-    """A field's text parsed as an array of element texts; NULL if not an array."""
-    return F.when(F.startswith(text, F.lit("[")), F.from_json(text, "array<string>"))
-
-
 def json_type(value: Column) -> Column:
     """JSON type name (object, array, string, number, boolean, null) of a VARIANT value."""
     kind = F.schema_of_variant(value)

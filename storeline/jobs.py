@@ -42,7 +42,7 @@ def tolerant_ingest(spark: SparkSession, data_dir: str, brands=None) -> DataFram
 
 def extract_brand_feeds(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
     """The record table of the requested brands' line feeds, partners and closures normalised."""
-    return ingest.extract_brand_feeds(feed_lines(spark, data_dir), brands)
+    return ingest.extract_brand_feeds(read_table(spark, data_dir, "feed_lines"), brands)
 
 
 def ingest_document_feeds(spark: SparkSession, data_dir: str, brands=None) -> DataFrame:
@@ -101,7 +101,7 @@ def incremental_feed_ingest(spark: SparkSession, data_dir: str, target: str | No
 def transform_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location table: postal code, province, coordinates, service flags, masked fields."""
     # Persisted so the vocabulary pass and the returned table share one parse.
-    extracted = ingest.extract_brand_feeds(feed_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    extracted = ingest.extract_brand_feeds(read_table(spark, data_dir, "feed_lines")).persist(StorageLevel.MEMORY_AND_DISK)
     return transform.transform_locations(extracted)
 
 

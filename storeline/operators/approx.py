@@ -40,8 +40,7 @@ def heavy_partners(lines: DataFrame, share: float = 0.01) -> DataFrame:
     Mentions are counted with a partial (map-side combined) aggregate, so the
     shuffle carries one row per partner per task; the total is a single number.
     """
-    recs = records(lines, {"partners": fx.partner_set(fx.selling_partners(F.col("rec"), lean=True))}, keep=(),
-                   lean=True)
+    recs = records(lines, {"partners": fx.partner_set(fx.selling_partners(F.col("rec"), F.col("parts")))}, keep=())
     counts = recs.select(F.explode("partners").alias("partner")).groupBy("partner").agg(
         F.count(F.lit(1)).alias("mentions")).cache()
     total = counts.agg(F.sum("mentions")).first()[0] or 0

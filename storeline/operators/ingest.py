@@ -21,6 +21,7 @@ from storeline.sources.folder import folder_lines, report_unread_files
 from storeline.sources.feeds import (
     LINE_KEY,
     RECORD_KEY,
+    balanced,
     dedup,
     document_records,
     document_status,
@@ -51,8 +52,8 @@ def extracted_columns(rec=None) -> dict:
         "place_id": fx.field(rec, "placeId"),
         "address": F.col("address"),
         "geo": F.col("geo"),
-        "handover_services": fx.handover_services(rec),
-        "selling_partners": fx.selling_partners(rec),
+        "handover_services": F.col("services"),
+        "selling_partners": fx.selling_partners(rec, F.col("parts")),
         "temporary_closures": fx.temporary_closures(rec),
         "last_modified": fx.field(rec, "lastModified"),
     }
@@ -92,12 +93,12 @@ def extract_brand_feeds(lines: DataFrame, brands=None, check: bool = True) -> Da
     """The record table of the requested brands' line feeds.
 
     Validates the argument before reading and fails when nothing yields a
-    record (an early-exit probe).  Totals per brand are reported, and brands
+    record (a probe that ends at the first one, before small tables are spread over all cores).  Totals per brand are reported, and brands
     without records warned about, from metrics observed during the caller's
     own action, so no extra pass over the feeds is made.
     """
     wanted = clean_brands(brands)
-    out = records(lines, extracted_columns(), brands=wanted).select(*EXTRACT_COLUMNS)
+    out = records(balanced(lines), extracted_columns(), brands=wanted).select(*EXTRACT_COLUMNS)
     if check and records(lines, brands=wanted, lean=True, copies=True).isEmpty():
         raise NoRecordsError(f"no records for brands {wanted}")
 
@@ -201,7 +202,7 @@ def union_brands(lines: DataFrame) -> DataFrame:
 
 
 def normalize_selling_partners(lines: DataFrame) -> DataFrame:
-    return records(lines, {"selling_partners": fx.selling_partners(F.col("rec"))})
+    return records(lines, {"selling_partners": fx.selling_partners(F.col("rec"), F.col("parts"))})
 
 
 def normalize_temporary_closures(lines: DataFrame) -> DataFrame:

@@ -21,12 +21,12 @@ def place_master_record(lines: DataFrame, documents: DataFrame, box=COUNTRY_BOX)
     rec = F.col("rec")
     name = F.try_element_at(F.col("vrec"), F.lit("name"))
     partners = fx.field(rec, "sellingPartners")
-    services = fx.handover_services(rec)
+    services = F.col("services")
     columns = {
         "place_id": fx.field(rec, "placeId"), "version_time": fx.version_time(fx.field(rec, "lastModified")),
         "name": F.when((F.schema_of_variant(name) == "STRING") & ~rec["name"].rlike(r"(?U)^\s*$"), rec["name"]),
         "services": F.when(services.isNotNull(), F.array_sort(fx.service_keys(services))),
-        "partners": F.when(partners.isNotNull(), F.array_sort(fx.partner_set(fx.selling_partners(rec)))),
+        "partners": F.when(partners.isNotNull(), F.array_sort(fx.partner_set(fx.selling_partners(rec, F.col("parts"))))),
         **location_columns(),
     }
     typed = with_objects(raw_typed_records(lines.select(landed).unionByName(whole.select(landed))))
@@ -68,7 +68,7 @@ def partner_churn_by_month(lines: DataFrame) -> DataFrame:
     successor.  Only these two changes are kept for each version, so the work
     doesn't grow with the months that a version lasts.
     """
-    versions = sequenced(lines, {"partners": fx.partner_set(fx.selling_partners(F.col("rec"), lean=True))}, [])
+    versions = sequenced(lines, {"partners": fx.partner_set(fx.selling_partners(F.col("rec"), F.col("parts")))}, [], lean=False)
     month_after = lambda ts: F.add_months(F.trunc(fx.utc_date(F.col(ts)), "month"), 1)
     spans = versions.select("brand", "partners", month_after("version_time").alias("start"), month_after("next_version_time").alias("end"))
     steps = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))

@@ -76,9 +76,9 @@ def state_columns(latest: DataFrame) -> DataFrame:
     )
 
 
-def sequenced(lines: DataFrame, columns: dict[str, Column], carry: list[str]) -> DataFrame:
+def sequenced(lines: DataFrame, columns: dict[str, Column], carry: list[str], lean: bool = True) -> DataFrame:
     """Versioned records of every place in version order, with neighbour values (skew-safe)."""
-    recs = place_records(lines, columns).where(F.col("version_time").isNotNull())
+    recs = place_records(lines, columns, lean).where(F.col("version_time").isNotNull())
     recs = recs.select(*PLACE_KEY, *VERSION_ORDER, *columns)
     return sequence_versions(recs, list(PLACE_KEY), list(VERSION_ORDER), carry)
 
@@ -98,9 +98,9 @@ def place_change_events(lines: DataFrame) -> DataFrame:
     """Services and partners each place gained or lost between consecutive versions."""
     rec = F.col("rec")
     seq = sequenced(lines, {
-        "services": fx.service_keys(fx.handover_services(rec)),
-        "partners": fx.partner_set(fx.selling_partners(rec, lean=True)),
-    }, ["services", "partners"]).where(F.col("seq") > 1)
+        "services": fx.service_keys(F.col("services")),
+        "partners": fx.partner_set(fx.selling_partners(rec, F.col("parts"))),
+    }, ["services", "partners"], lean=False).where(F.col("seq") > 1)
     parts = []
     for kind, cur, prev in (("service", "services", "prev_services"), ("partner", "partners", "prev_partners")):
         for change, a, b in (("added", cur, prev), ("removed", prev, cur)):
@@ -154,9 +154,9 @@ def stale_places(lines: DataFrame, max_age_days: int = 30) -> DataFrame:
 # --- partners ----------------------------------------------------------------
 
 def _partner_places(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    cols = {"partners": fx.partner_set(fx.selling_partners(F.col("rec"), lean=True))}
+    cols = {"partners": fx.partner_set(fx.selling_partners(F.col("rec"), F.col("parts")))}
     cols.update(extra or {})
-    cur = current_places(lines, cols)
+    cur = current_places(lines, cols, lean=False)
     return cur.select("brand", "place_id", *(extra or {}).keys(), F.explode("partners").alias("partner"))
 
 
@@ -224,7 +224,7 @@ def province_service_matrix(lines: DataFrame) -> DataFrame:
 
     rec = F.col("rec")
     cur = current_places(lines, {
-        "keys": fx.service_keys(fx.handover_services(rec)),
+        "keys": fx.service_keys(F.col("services")),
         "province": fx.province(fx.postal_code(F.col("address"))),
     }).select("province", "keys").cache()
     vocab = sorted(r["k"] for r in cur.select(F.explode("keys").alias("k")).distinct().collect())

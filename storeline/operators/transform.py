@@ -114,7 +114,7 @@ def masked_field_names(located: DataFrame) -> list[str]:
 
 def services_present_flag(lines: DataFrame, brands=None) -> DataFrame:
     """Per record, the table-wide flag telling whether any record names a service."""
-    keys = {"keys": fx.service_keys(fx.handover_services(F.col("rec")))}
+    keys = {"keys": fx.service_keys(F.col("services"))}
     # A probe that ends at the first service decides the constant; copies needn't be removed for it.
     present = not records(lines, keys, brands=brands, keep=(), lean=True, copies=True).where(F.size("keys") > 0).isEmpty()
     return records(lines, brands=brands, keep=(), lean=True).select(*RECORD_KEY, F.lit(1 if present else 0).alias("has_handover_services"))
@@ -123,7 +123,7 @@ def services_present_flag(lines: DataFrame, brands=None) -> DataFrame:
 def one_hot_services(lines: DataFrame) -> DataFrame:
     """Long form of the indicators: one row per record and service key found anywhere."""
     # Persisted: the vocabulary pass and the long output share one parse.
-    recs = records(lines, {"handover_services": fx.handover_services(F.col("rec"))}, keep=(), lean=True).persist(
+    recs = records(lines, {"handover_services": F.col("services")}, keep=(), lean=True).persist(
         StorageLevel.MEMORY_AND_DISK)
     vocab = discover_services(recs)
     if not vocab:
@@ -166,7 +166,7 @@ def extract_coordinates(lines: DataFrame) -> DataFrame:
 
 def service_vocabulary(lines: DataFrame) -> DataFrame:
     """Each service key with the raw spellings that give it and the records holding it."""
-    recs = records(lines, {"services": fx.handover_services(F.col("rec"))}, keep=(), lean=True)
+    recs = records(lines, {"services": F.col("services")}, keep=(), lean=True)
     elems = recs.select(*RECORD_KEY, F.explode("services").alias("raw")).withColumn("service", fx.service_key(F.col("raw")))
     elems = elems.where(F.col("service").isNotNull())
     return (elems.groupBy("service")
@@ -176,7 +176,7 @@ def service_vocabulary(lines: DataFrame) -> DataFrame:
 
 def service_distribution(lines: DataFrame) -> DataFrame:
     """Records per brand and service key; a key repeated within a record counts once."""
-    recs = records(lines, {"keys": fx.service_keys(fx.handover_services(F.col("rec")))}, lean=True)
+    recs = records(lines, {"keys": fx.service_keys(F.col("services"))}, lean=True)
     return (recs.select("brand", F.explode("keys").alias("service"))
             .groupBy("brand", "service").agg(F.count(F.lit(1)).alias("records")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from storeline.functions.json_text import file_brand, json_object, parse_columns, parse_line, without_bom
+from storeline.functions.json_text import file_brand, parse_columns, parse_line, without_bom
 
 LINE_KEY = ("feed_file", "line_no")
 RECORD_KEY = ("feed_file", "line_no", "element")
@@ -119,10 +119,9 @@ def raw_records(lines: DataFrame, brands: Iterable[str] | None = None, branded_o
 
 
 def with_objects(recs: DataFrame) -> DataFrame:
-    """Add the record's ``address`` and ``geo`` objects, each parsed once (pruned when unused)."""
-    rec = F.col("rec")
-    return recs.withColumn("address", json_object(rec.getItem("address"))) \
-        .withColumn("geo", json_object(rec.getItem("geoCoordinates")))
+    """Add the record's ``address`` and ``geo`` objects and its ``services``; NULL where the JSON value has another type."""
+    typed = F.col("parts" if "parts" in recs.columns else "rec")
+    return recs.withColumns({"address": typed["address"], "geo": typed["geoCoordinates"], "services": typed["handoverServices"]})
 
 
 def records(lines: DataFrame, columns: dict[str, Column] | None = None,
@@ -179,7 +178,7 @@ def raw_typed_records(lines: DataFrame, branded_only: bool = True) -> DataFrame:
     as_object = F.from_json(body, "map<string,variant>")
     as_array = F.from_json(body, "array<variant>")
     typed = F.transform(recs, lambda r: F.struct(
-        r["element"].alias("element"), r["rec"].alias("rec"),
+        r["element"].alias("element"), r["rec"].alias("rec"), r["parts"].alias("parts"),
         F.when(first == "{", as_object)
         .otherwise(F.get(as_array, r["element"]).try_cast("map<string,variant>")).alias("vrec")))
     return df.select("feed_file", "line_no", "brand", "received_at", "load_batch", F.inline(typed))
