@@ -12,10 +12,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.operators import approx, calendar, geo, ingest, master, nearest, places, reports, transform
-from storeline.plans import commitlog, etl, incremental, place_state, retention, tiers
+from storeline.operators import approx, calendar, geo, ingest, master, migration, nearest, places, reports, restated, routing, transform
+from storeline.plans import activity, commitlog, etl, incremental, place_state, retention, tiers
 from storeline.session import work_dir
-from storeline.sources.feeds import feed_documents, feed_files, feed_lines, read_table
+from storeline.sources.feeds import balanced, feed_documents, feed_files, feed_lines, read_table
 
 # --- ingest ------------------------------------------------------------------
 
@@ -217,10 +217,23 @@ def masking_audit(spark: SparkSession, data_dir: str, target: str | None = None)
     return geo.masking_audit(lines, tiers.read_tier(spark, paths.public))
 
 
-def publish_to_target(spark: SparkSession, data_dir: str, target: str | None = None, runs=etl.MONTHLY_RUNS) -> DataFrame:
+def _tier_folders(spark: SparkSession, public: str | None, sensitive: str | None) -> tiers.TierPaths:
+    """The two folders that a caller names; a new one for each that is left out."""
+    own = tiers.TierPaths.under(work_dir(spark, "tiers"))
+    return tiers.TierPaths(public or own.public, sensitive or own.sensitive)
+
+
+def publish_to_target(spark: SparkSession, data_dir: str, public: str | None = None, sensitive: str | None = None,
+                      runs=etl.MONTHLY_RUNS) -> DataFrame:
     """Publish in several runs into the same two folders and return what they hold in the end."""
-    paths = tiers.TierPaths.under(target or work_dir(spark, "tiers"))
-    return etl.publish_runs(feed_lines(spark, data_dir), paths, runs)
+    return etl.publish_runs(feed_lines(spark, data_dir), _tier_folders(spark, public, sensitive), runs)
+
+
+def publish_checked_feeds(spark: SparkSession, data_dir: str, public: str | None = None, sensitive: str | None = None,
+                          held: str | None = None, min_share: float = 0.5) -> DataFrame:
+    """Publish month by month where a brand delivers enough; what each run decided."""
+    folder = held or f"{work_dir(spark, 'held')}/records"
+    return etl.publish_checked(feed_lines(spark, data_dir), _tier_folders(spark, public, sensitive), folder, min_share)
 
 
 def purge_expired_addresses(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -450,3 +463,27 @@ def approx_heavy_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_closure_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile closure length per brand."""
     return approx.closure_length_quantiles(feed_lines(spark, data_dir))
+
+
+def route_delivery_issues(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every problem of the delivery manifest with the team that answers for the file; writes a list for each team."""
+    issues = reports.manifest_reconciliation(feed_files(spark, data_dir), feed_lines(spark, data_dir), feed_documents(spark, data_dir))
+    routed = routing.route_issues(issues.where("status != 'ok'").select("feed_file", "status"), read_table(spark, data_dir, "sender_teams"))
+    return routing.write_lists(routed, target or work_dir(spark, "issues"))
+
+
+def restated_places(spark: SparkSession, data_dir: str, report_times: list[str] | None = None) -> DataFrame:
+    """Places that weekly reports got wrong because records came late."""
+    return restated.restated_places(feed_lines(spark, data_dir), report_times)
+
+
+def active_places_by_day(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Estimated distinct places of each brand in the 28 days up to each day, from stored daily summaries."""
+    folder = f"{target or work_dir(spark, 'activity')}/days"
+    activity.add_daily_summaries(feed_lines(spark, data_dir), folder)
+    return activity.active_places(activity.stored_summaries(spark, folder))
+
+
+def link_migrated_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New place keys of the migrated feeds with the old key of the same site."""
+    return migration.link_migrated_places(feed_lines(spark, data_dir), balanced(read_table(spark, data_dir, "migrated_lines")))

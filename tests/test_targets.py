@@ -19,7 +19,7 @@ def text_rows(df):
 
 def test_runs_replace_only_their_brands(spark, data_dir, model):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    rows = jobs.publish_to_target(spark, data_dir, target)
+    rows = jobs.publish_to_target(spark, data_dir, f"{target}/open", f"{target}/closed")
     last = {"clp": "2027-01-01", "okay": "2026-11-01", "dats": "2026-11-01"}
     early = lambda r, limit: str(r["received_at"]) < limit
     want = set()
