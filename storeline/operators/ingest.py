@@ -16,6 +16,7 @@ from storeline.config import BRANDS
 from storeline.functions import fields as fx
 from storeline.functions.json_text import RECORD
 from storeline.operators.report import observe
+from storeline.session import ensure_checkpoints
 from storeline.sources.brands import clean_brands, warn_missing_brands
 from storeline.sources.folder import folder_lines, report_unread_files
 from storeline.sources.feeds import (
@@ -123,12 +124,11 @@ def tolerant_ingest(lines: DataFrame, brands=None) -> DataFrame:
                 .agg(F.sum("records").cast("bigint").alias("records"),
                      F.count_if(F.col("status") != RECORD).cast("bigint").alias("bad_lines"))
                 .withColumn("status", F.when(F.col("records") > 0, F.lit("loaded")).otherwise(F.lit("skipped"))))
-    per_file = per_file.cache()
-    loaded = F.count_if(F.col("status") == "loaded")
-    totals = per_file.agg(loaded.alias("loaded"), (F.count("*") - loaded).alias("skipped")).first()
-    if totals["skipped"]:
-        log.warning("%d feed files gave no records and were skipped; the result names them", totals["skipped"])
-    if totals["loaded"] == 0:
+    ensure_checkpoints(lines.sparkSession)
+    per_file = per_file.checkpoint()
+    for r in per_file.where("status = 'skipped'").toLocalIterator():  # one partition at a time
+        log.warning("feed file %s gave no records from %d bad lines and was skipped", r["feed_file"], r["bad_lines"])
+    if per_file.where("status = 'loaded'").isEmpty():
         raise NoRecordsError(f"every file of brands {wanted} was skipped")
     return per_file
 

@@ -43,3 +43,10 @@ def test_strings_are_never_read_as_other_values(typed_lines):
     assert values(transform.extract_postal_code(lines), "postal_code") == [(None,), ("1000",), (None,)]
     assert values(transform.extract_coordinates(lines), "lat", "lon") == [(None, None), (None, 4.5), (50.8, 4.5)]
     assert values(transform.service_vocabulary(lines).withColumn("line_no", transform.F.lit(0)), "service", "records") == [("x", 1)]
+
+
+def test_each_skipped_file_is_logged(typed_lines, caplog):
+    bad = typed_lines.where("line_no = 0").selectExpr("explode(array('clp-8.json', 'okay-9.json')) as feed_file", "line_no", "'[1' as body", "received_at", "load_batch")
+    rows = ingest.tolerant_ingest(typed_lines.unionByName(bad)).collect()
+    assert {r.feed_file: r.status for r in rows} == {"clp-1.json": "loaded", "clp-8.json": "skipped", "okay-9.json": "skipped"}
+    assert sorted(r.args[0] for r in caplog.records if "skipped" in r.msg) == ["clp-8.json", "okay-9.json"]
