@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -57,37 +56,12 @@ def piece_tokens(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
 
 
 class Window(NamedTuple):
-    """What the links of one window add to a document."""
+    """What one window adds to a document: its links, as pairs of ids in longs, and its groups."""
 
-    groups: int
-    links: int
     pairs: bytes
     text: str
 
 
-def align(first: list[int], second: list[int], sizes: tuple[list[int], list[int]]) -> Window:
-    """The groups of two lists of token ids that stand for the same bytes."""
-    groups, pairs = [], array("q")
-    i = j = a = b = 0  # tokens read of each kind, and where they end
-    while i < len(first):
-        start, other, x, y = i, j, first[i], second[j]
-        a, b, i, j = a + sizes[0][x], b + sizes[1][y], i + 1, j + 1
-        if a == b:  # most groups have one token of each
-            pairs.append(x << 32 | y)
-            groups.append(f"{x}|{y}")
-            continue
-        while a != b:
-            if b < a:
-                b += sizes[1][second[j]]
-                j += 1
-            else:
-                a += sizes[0][first[i]]
-                i += 1
-        pairs.extend([x << 32 | y for x in first[start:i] for y in second[other:j]])
-        groups.append(f"{','.join(map(str, first[start:i]))}|{','.join(map(str, second[other:j]))}")
-    return Window(len(groups), len(pairs), pairs.tobytes(), ";".join(groups))
-
-
 class Aligner:
     """Aligns texts one by one; windows are kept by their ids."""
 
@@ -99,35 +73,65 @@ class Aligner:
         self.encode_second = pieces.encode
         self.bytes = piece_tokens(pieces)
         tables = first, self.bytes
-        self.sizes = [*map(len, first)], [*map(len, self.bytes)]
-        self.length = [np.array(sizes, np.int64) for sizes in self.sizes]
+        self.length = [np.array([*map(len, table)], np.int64) for table in tables]
         self.spaced = [np.array([token.startswith(b" ") for token in table]) for table in tables]
+        # How a token is written inside a group and at its end, for ids of the first vocabulary and then of the second.
+        self.written = [f"{i}{mark}" for table, end in zip(tables, "|;") for i in range(len(table)) for mark in ("," + end)]
         self.memo: dict[tuple[bytes, bytes], Window] = {}
 
+    def align(self, first: np.ndarray, second: np.ndarray, sizes: np.ndarray) -> list[Window]:
+        """The groups of windows that lie one after the other, with ``sizes`` tokens of the first kind each."""
+        ends = [length[x].cumsum() for length, x in zip(self.length, (first, second))]
+        at = np.searchsorted(ends[1], ends[0])
+        last = ends[1][at] == ends[0]  # tokens of the first kind that end a group
+        after = np.flatnonzero(last) + 1, at[last] + 1
+        a, b = (np.diff(x, prepend=0) for x in after)
+        links = a * b
+        group = np.repeat(np.arange(len(links)), links)
+        nth = np.arange(len(group)) - (links.cumsum() - links)[group]
+        x, y = (after[0] - a)[group] + nth // b[group], (after[1] - b)[group] + nth % b[group]
+        pairs = (first[x].astype(np.int64) << 32 | second[y]).tobytes()
+        # Written in order: the tokens of the first kind in a group, then those of the second.
+        closing = np.zeros(len(second), np.int64)
+        closing[after[1] - 1] = 1
+        order = np.argsort(np.append(np.repeat(np.arange(len(a)) * 2, a), np.repeat(np.arange(len(b)) * 2 + 1, b)), kind="stable")
+        marks = np.append(first * 2 + last, (second + len(self.length[0])) * 2 + closing)[order]
+        written = [*map(self.written.__getitem__, marks.tolist())]
+        # A window ends where a group does.
+        done = np.searchsorted(after[0], sizes.cumsum()) + 1
+        tokens, linked = [0, *(after[0] + after[1])[done - 1].tolist()], [0, *(8 * links.cumsum()[done - 1]).tolist()]
+        return [Window(pairs[i:j], "".join(written[k:m])) for i, j, k, m in zip(linked, linked[1:], tokens, tokens[1:])]
+
     def windows(self, text: str) -> tuple[int, int, list[Window]]:
         """How many tokens of each kind the text has, and its windows in order; none if the tokens don't give the text back."""
         second = self.encode_second(text) if text else []
         if b"".join(map(self.bytes.__getitem__, second)) != b" " + text.encode():
             return 0, 0, []
-        first = self.encode_first(" " + text)
-        ids = np.array(first, np.uint32), np.array(second, np.uint32)
+        ids = np.array(self.encode_first(" " + text), np.int64), np.array(second, np.int64)
         ends = [length[x].cumsum() for length, x in zip(self.length, ids)]
         # A space-marked token after the first, where both tokenizers have one, is an anchor.
         marked = [np.flatnonzero(spaced[x[1:]]) for spaced, x in zip(self.spaced, ids)]
         _, a, b = np.intersect1d(*(end[at] for end, at in zip(ends, marked)), assume_unique=True, return_indices=True)
-        cuts = [[0, *(at[i] + 1).tolist(), len(x)] for at, i, x in zip(marked, (a, b), ids)]
-        raw, places = [x.tobytes() for x in ids], [*zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
-        keys = [(raw[0][4 * i: 4 * j], raw[1][4 * k: 4 * m]) for i, j, k, m in places]
+        cuts = [np.concatenate([[0], at[i] + 1, [len(x)]]) for at, i, x in zip(marked, (a, b), ids)]
+        keys = [*zip(*(_parts(x.astype(np.uint16 if len(length) <= 1 << 16 else np.uint32), cut) for x, cut, length in zip(ids, cuts, self.length)))]
         found = [*map(self.memo.get, keys)]
         if None in found:
-            for n, (i, j, k, m) in enumerate(places):
-                if found[n] is None:
-                    found[n] = self.memo[keys[n]] = align(first[i:j], second[k:m], self.sizes)
+            new = [n for n, window in enumerate(found) if window is None]
+            sizes = [np.diff(cut) for cut in cuts]
+            fresh = np.zeros(len(keys), bool)
+            fresh[new] = True
+            for n, window in zip(new, self.align(*(x[np.repeat(fresh, size)] for x, size in zip(ids, sizes)), sizes[0][new])):
+                found[n] = self.memo[keys[n]] = window
         if len(self.memo) > MEMO_ENTRIES:
             self.memo.clear()
         return len(ids[0]), len(ids[1]), found
 
 
+def _parts(ids: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    raw, at = ids.tobytes(), (cuts * ids.itemsize).tolist()
+    return [raw[i:j] for i, j in zip(at, at[1:])]
+
+
 @lru_cache(maxsize=1)
 def _aligner(vocabulary: str, model: bytes) -> Aligner:
     return Aligner(vocabulary, model)
@@ -153,9 +157,10 @@ def aligned_texts(documents: DataFrame, vocabulary: str, model: bytes, key: str
                     block, size = row, 0
                 size += len(whole)
                 n_a, n_b, windows = aligner.windows(whole)
-                pairs, times = np.unique(np.frombuffer(b"".join(w.pairs for w in windows), np.int64), return_counts=True)
-                digest = hashlib.sha256(";".join(w.text for w in windows).encode()).hexdigest() if windows else ""
-                rows.append((n_a, n_b, sum(w.groups for w in windows), sum(w.links for w in windows), digest, pairs, times.astype(np.int32), block))
+                pairs, times = np.unique(np.frombuffer(b"".join([w.pairs for w in windows]), np.int64), return_counts=True)
+                groups = "".join([w.text for w in windows])  # each ends with a semicolon
+                digest = hashlib.sha256(groups[:-1].encode()).hexdigest() if windows else ""
+                rows.append((n_a, n_b, groups.count(";"), int(times.sum()), digest, pairs, times.astype(np.int32), block))
                 if len(rows) == 1_000 or i == batch.num_rows - 1:
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(i + 1 - len(rows), len(rows)), *(pa.array(x, kind) for x, kind in zip(zip(*rows), kinds))], names)

@@ -18,6 +18,7 @@ from storeline.session import ensure_checkpoints
 ROUNDS = 6
 BANDS = 256  # in which a shard accepts the groups that ask for it
 RUN_ROWS = 2_000
+PARTS = 64  # over which the members of a large group are dealt
 
 
 def _unit(*columns) -> F.Column:
@@ -25,10 +26,21 @@ def _unit(*columns) -> F.Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
 
 
+def _of_group(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """``rows`` (id, group) with the one row that ``facts`` has for their group.
+
+    Facts are joined to the parts that a group has, and these to the rows.  So
+    a task meets one part of a large group, and a small group has no more parts than members.
+    """
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
+    parts = rows.select("group", "part").distinct().join(facts, "group")
+    return rows.join(parts, ["group", "part"]).drop("part")
+
+
 def _move(placed: DataFrame, links: DataFrame, room: float, turn: int) -> DataFrame:
     """One round: ``placed`` (id, shard) after the moves that the quotas allow, with ``moved``."""
     spread = links.join(placed, "id").groupBy("group", "shard").agg(F.count("*").alias("n"))
-    votes = (links.join(spread.groupBy("group").agg(F.collect_list(F.struct("shard", "n")).alias("spread")), "group")
+    votes = (_of_group(links, spread.groupBy("group").agg(F.collect_list(F.struct("shard", "n")).alias("spread")))
              .select("id", "group", F.inline("spread")).groupBy("id", "shard")
              .agg(F.sum("n").alias("n"), F.min("group").alias("group")))
     wish = votes.groupBy("id").agg(F.max(F.struct("n", F.xxhash64("group", "shard").alias("draw"), "shard", "group")).alias("best"))
@@ -70,7 +82,7 @@ def balanced_shards(documents: DataFrame, links: DataFrame, shards: int = 8, rou
     # Along one line: shard by shard, group by group.  Only groups too large for a run are dealt over several.
     runs = max(1, total // shards // RUN_ROWS)
     sizes = links.groupBy("group").agg(F.count("*").alias("n"))
-    home = links.join(sizes, "group").groupBy("id").agg(F.max(F.struct("n", "group")).alias("home"))
+    home = _of_group(links, sizes).groupBy("id").agg(F.max(F.struct("n", "group")).alias("home"))
     part = lambda n, *by: F.floor(_unit(*by) * n).cast("int")
     lined = (documents.select("id", F.struct(*documents.columns).alias("row")).join(placed, "id", "left").join(home, "id", "left")
              .withColumn("run", part(runs, F.coalesce("home.group", F.col("id").cast("string"))))
@@ -94,6 +106,6 @@ def document_shards(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFr
         F.col("doc_id").alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.md5(F.col("text").cast("binary")).alias("group")).checkpoint()
     repeated = documents.where("group is not null").groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
-    links = documents.join(repeated, "group").select("id", "group").checkpoint()
+    links = _of_group(documents.select("id", "group"), repeated).select("id", "group").checkpoint()
     return balanced_shards(documents.drop("group"), links, shards).select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
