@@ -26,6 +26,7 @@ from storeline.llm.words import in_slices, joined_bytes, slices, words_of
 TEXT_BYTES = 4 << 20  # of text at a time
 KEPT_NUMBERS = 4 << 20  # likelihoods that a task keeps for words that come again
 KEPT_BYTES = 32 << 20  # of those words
+LOW_BITS = np.uint64((1 << 18) - 1)
 PRIME = np.uint64(1099511628211)
 
 
@@ -62,7 +63,10 @@ def likelihoods(model: Model, words: pa.Array) -> np.ndarray:
     longest = int(lengths.max(initial=0))
     found = []  # by length: for each piece in a word where it begins, its row, and where those with each end begin
     for length, ((known, table), hashed) in enumerate(zip(model.pieces[:longest], hashes(data)), 1):
-        inside = np.flatnonzero(left[: len(hashed)] >= length)
+        # Few places begin a piece; the hash's low bits rule out most of the others before the search.
+        possible = np.zeros(int(LOW_BITS) + 1, bool)
+        possible[known & LOW_BITS] = True
+        inside = np.flatnonzero((left[: len(hashed)] >= length) & possible[hashed & LOW_BITS])
         at = np.searchsorted(known, hashed[inside])
         same = (at < len(known)) & (np.append(known, PRIME)[at] == hashed[inside])
         begin, piece = inside[same], at[same]
