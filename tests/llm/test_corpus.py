@@ -78,6 +78,15 @@ def test_permutation_hits_every_index_once(spark):
         assert sorted(r[0] for r in found.collect()) == list(range(size))
 
 
+def test_members_of_a_large_group_meet_its_facts_in_many_parts(spark):
+    rows = spark.range(3_000).selectExpr("id", "if(id < 2000, 'large', string(id div 2)) as group")
+    sizes = rows.groupBy("group").count()
+    found = sharding._of_group(rows, sizes)
+    assert sorted(map(tuple, found.select("id", "group", "count").collect())) == sorted(map(tuple, rows.join(sizes, "group").select("id", "group", "count").collect()))
+    shards = sharding.balanced_shards(rows.select("id"), rows).groupBy("shard").count().collect()
+    assert {r["count"] for r in shards} == {375}
+
+
 def test_shards_are_even_and_keep_groups(spark):
     documents = spark.range(1003)
     links = documents.where("id < 600").selectExpr("id", "cast(id div 4 as string) as group")
