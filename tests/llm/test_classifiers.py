@@ -113,3 +113,19 @@ def test_quality_learns_from_up_to_1500_texts_a_class(spark, monkeypatch):
     monkeypatch.setattr(quality, "fit", lambda learning: seen.append(learning.count()))
     quality.document_scorer(documents, labels)
     assert seen == [labels.where(toxicity.fold("doc_id", 4) != 2).count()]
+
+
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    documents = spark.range(13_000).selectExpr("id as doc_id", "'river' as text")
+    labels = documents.selectExpr("doc_id", "cast(doc_id % 13 = 0 as int) as toxic")
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda learning: seen.append(learning.count()) or 0.0)
+    toxicity.document_scorer(documents, labels)
+    assert seen == [labels.where(toxicity.fold("doc_id", 5) != 0).count()]
+
+
+def test_a_full_model_lists_what_is_seen_most(spark, monkeypatch):
+    counts = spark.createDataFrame([("a", 9), ("b", 5), ("c", 2), ("d", 2), ("e", 1)], "word string, n long")
+    assert sorted(toxicity._most_seen(counts, counts.n).column("word").to_pylist()) == ["a", "b", "c", "d"]
+    monkeypatch.setattr(toxicity, "ENTRIES", 3)
+    assert sorted(toxicity._most_seen(counts, counts.n).column("word").to_pylist()) == ["a", "b"]
