@@ -1,62 +1,51 @@
-"""Alerts raised while feeds stream in, from state kept for each brand and timers on arrival time."""
+"""Alerts raised while feeds stream in, from the last arrival of each brand."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storeline.functions.json_text import file_brand
+from storeline.plans import commitlog
 from storeline.streaming.feeds import _run, _upsert_sink
 
 HOUR = 3_600_000_000  # microseconds
 NO_BRAND = ""  # arrivals of files without a brand only move the clock
 
 
-def _different_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each task's different rows: a file has many lines, and all arrive at once."""
-    for batch in batches:
-        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
-
-
 def start_silence_alerts(stream: DataFrame, out_root: str, checkpoint: str, limit_hours: float = 48, available_now: bool = True) -> StreamingQuery:
     """An alert for each brand that has sent nothing for ``limit_hours``: ``brand``, ``silent_since``, ``resumed_at``.
 
     The alert is raised with a NULL ``resumed_at`` by the first trigger after the
     limit, and written again once the brand sends something.  Time is that of the arrivals, whatever their
-    brand, and the stream gives them in order.  The last arrival of each brand
-    is kept in the query's checkpoint.
+    brand, and the stream gives them in order.  Each trigger stores the last arrival
+    of every brand beside the alerts, one row for each, and the next goes on from there.
     """
-    limit = int(limit_hours * HOUR)
-
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, found = state.get[0] if state.exists else None, []
-        if state.hasTimedOut:
-            found.append((last, None))
-        elif key[0] != NO_BRAND:
-            for at in sorted({int(at) for batch in batches for at in batch["at"]}):
-                if last is not None and at - last > limit:
-                    found.append((last, at))
-                last = at if last is None else max(last, at)
-            state.update((last,))
-            due = (last + limit) // 1000  # timers count in milliseconds
-            if due > state.getCurrentWatermarkMs():
-                state.setTimeoutTimestamp(due)
-            else:
-                found.append((last, None))
-        since, resumed = zip(*found) if found else ((), ())
-        yield pd.DataFrame({"brand": pd.Series([key[0]] * len(found), dtype=object), "since": pd.Series(since, dtype="Int64"),
-                            "resumed": pd.Series(resumed, dtype="Int64")})
-
-    arrivals = (stream.select(F.coalesce(file_brand(F.col("feed_file")), F.lit(NO_BRAND)).alias("brand"), F.unix_micros("received_at").alias("at"))
-                .mapInArrow(_different_rows, "brand string, at long")
-                .withColumn("arrived", F.timestamp_micros("at")).withWatermark("arrived", "0 seconds"))
-    alerts = arrivals.groupBy("brand").applyInPandasWithState(follow, "brand string, since long, resumed long", "last long", "update",
-                                                              GroupStateTimeout.EventTimeTimeout)
-    rows = alerts.select("brand", F.timestamp_micros("since").alias("silent_since"), F.timestamp_micros("resumed").alias("resumed_at"))
-    return _run(rows, _upsert_sink(out_root), checkpoint, "update", available_now)
+    limit, last_arrivals, upsert = int(limit_hours * HOUR), f"{out_root}/last_arrivals", _upsert_sink(out_root)
+    of_brand = Window.partitionBy("brand")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrivals = batch.distinct().withColumn("stored", F.lit(False))
+        # A trigger that runs again after a stop goes on from the one before it.
+        parts = {int(part): attempt for part, attempt in commitlog.committed_parts(spark, last_arrivals).items() if int(part) < batch_id}
+        if parts:
+            last = commitlog.read_table(spark, last_arrivals, attempts=[parts[max(parts)]])
+            arrivals = arrivals.unionByName(last.select("brand", "at", F.lit(True).alias("stored")))
+        arrivals = arrivals.persist()
+        try:
+            clock, earlier = arrivals.agg(F.max("at"), F.max(F.when(F.col("stored"), F.col("at")))).first()
+            known = F.max(F.when(F.col("stored"), F.col("at"))).over(of_brand)
+            gaps = (arrivals.withColumn("known", known).where("known IS NULL OR at >= known")
+                    .withColumn("resumed", F.lead("at").over(of_brand.orderBy("at"))))
+            silent = F.coalesce("resumed", F.lit(clock)) - F.col("at") > limit
+            raised = F.col("resumed").isNull() & F.col("stored") & (F.lit(earlier) - F.col("at") > limit)
+            upsert(gaps.where((F.col("brand") != NO_BRAND) & silent & ~F.coalesce(raised, F.lit(False)))
+                   .select("brand", F.timestamp_micros("at").alias("silent_since"), F.timestamp_micros("resumed").alias("resumed_at")), batch_id)
+            commitlog.write_part(arrivals.groupBy("brand").agg(F.max("at").alias("at")), last_arrivals, str(batch_id), batch_id)
+        finally:
+            arrivals.unpersist()
+
+    arrivals = stream.select(F.coalesce(file_brand(F.col("feed_file")), F.lit(NO_BRAND)).alias("brand"), F.unix_micros("received_at").alias("at"))
+    return _run(arrivals, sink, checkpoint, "append", available_now)
