@@ -1,6 +1,6 @@
 """Reports on whole records read the feeds once and remove copies before the data grows; the lines are made up."""
 
-from storeline.operators import reports
+from storeline.operators import ingest, reports
 
 
 def lines(spark, folder):
@@ -23,3 +23,11 @@ def test_field_inventory_scans_the_feeds_once(spark, tmp_path):
         ("clp", "2026-10", "geoCoordinates", "null", 1), ("clp", "2026-10", "placeId", "string", 1),
         ("clp", "2026-10", "size", "number", 1), ("spar", "backfill", "address", "object", 1),
         ("spar", "backfill", "address.street", "number", 1)]
+
+
+def test_union_of_brands_removes_copies_without_sorting_parsed_records(spark, tmp_path):
+    found = ingest.union_brands(lines(spark, tmp_path))
+    assert "HashAggregate" in plan(found) and "SortAggregate" not in plan(found)
+    values = {(r.feed_file[:3], r.field): r.value for r in found.collect()}
+    assert found.count() == len(values) == 10
+    assert values["clp", "size"] == "1.5" and values["clp", "placeId"] == '"p"' and values["spa", "size"] is None
