@@ -16,6 +16,7 @@ from storeline.config import COUNTRY_BOX, EARTH_RADIUS_M, MASK_TOKEN, PROVINCES
 from storeline.functions import fields as fx
 from storeline.operators.components import component_labels
 from storeline.operators.places import current_places, location_columns
+from storeline.session import ensure_checkpoints
 from storeline.sources.feeds import RECORD_KEY, records
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -90,12 +91,15 @@ def location_density_clusters(lines: DataFrame, k: int = 24, seed: int = 7, max_
     Coordinates are projected to kilometres (longitude scaled by the cosine of
     the country's mid latitude) so clusters are compact on the ground.
     Returns each place with its area, the area centre and the distance to it.
+    The points are checkpointed: the rounds of k-means and the result read them
+    again without parsing the feeds.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    ensure_checkpoints(lines.sparkSession)
     kx = 111.32 * math.cos(math.radians(50.5))
-    pts = _current_points(lines).select(
+    pts = _current_points(lines).select("brand", "place_id", "lat", "lon").checkpoint().select(
         "brand", "place_id", "lat", "lon",
         (F.col("lat") * 111.32).alias("y_km"), (F.col("lon") * kx).alias("x_km"))
     feats = VectorAssembler(inputCols=["x_km", "y_km"], outputCol="features").transform(pts)
