@@ -5,7 +5,7 @@ import pytest
 from storeline import jobs
 
 
-@pytest.mark.parametrize("job", [jobs.read_back_public_tier])
+@pytest.mark.parametrize("job", [jobs.read_back_public_tier, jobs.publish_checked_feeds])
 def test_published_records_leave_the_cache(spark, data_dir, job):
     kept = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
     before = kept()
